@@ -19,6 +19,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clustermart.functions.literals import sql_double, sql_ident
+
 DEFAULT_MAX_CLUSTERS = 10_000
 
 
@@ -63,47 +65,50 @@ def cluster_stats(
     return sorted(out, key=lambda s: s.label)
 
 
-def silhouette_column(coords: Sequence[Column], label: Column, stats: Sequence[ClusterStats]) -> Column:
-    """Each row's silhouette value ``s`` given the clusters' statistics."""
+def silhouette_column(coords: Sequence[str], label: str, stats: Sequence[ClusterStats]) -> Column:
+    """Each row's silhouette value ``s`` given the clusters' statistics.
+
+    ``coords`` are SQL expressions of the point's coordinates (column names or
+    element accesses). The whole formula is parsed from one SQL string.
+    """
     if len(stats) < 2:
         raise ValueError("the silhouette needs at least two clusters")
-    norm = None
-    for x in coords:
-        norm = x * x if norm is None else norm + x * x
-    dists = {}
-    for st in stats:
-        dot = None
-        for x, m in zip(coords, st.mean):
-            term = x * F.lit(float(m))
-            dot = term if dot is None else dot + term
-        dists[st.label] = norm - F.lit(2.0) * dot + F.lit(float(st.mean_sq))
-    own_d = None
-    own_n = None
-    for st in stats:
-        own_d = (F.when(label == F.lit(st.label), dists[st.label])) if own_d is None else own_d.when(label == F.lit(st.label), dists[st.label])
-        own_n = (F.when(label == F.lit(st.label), F.lit(st.n))) if own_n is None else own_n.when(label == F.lit(st.label), F.lit(st.n))
-    a = own_d * own_n / (own_n - F.lit(1))
-    b = F.least(*[F.when(label != F.lit(st.label), dists[st.label]) for st in stats])
-    return (
-        F.when(own_n == F.lit(1), F.lit(0.0))
-        .when(a == b, F.lit(0.0))
-        .otherwise((b - a) / F.greatest(a, b))
+    xs = [f"({c})" for c in coords]
+    norm = " + ".join(f"{x} * {x}" for x in xs)
+    lab = sql_ident(label)
+
+    def dist(st: ClusterStats) -> str:
+        dot = " + ".join(f"{x} * {sql_double(m)}" for x, m in zip(xs, st.mean))
+        return f"(({norm}) - 2.0D * ({dot}) + {sql_double(st.mean_sq)})"
+
+    def lit(value) -> str:
+        return sql_double(value) if isinstance(value, float) else repr(int(value))
+
+    own_d = " ".join(f"WHEN {lab} = {lit(st.label)} THEN {dist(st)}" for st in stats)
+    own_n = " ".join(f"WHEN {lab} = {lit(st.label)} THEN {st.n}D" for st in stats)
+    others = ", ".join(f"CASE WHEN {lab} <> {lit(st.label)} THEN {dist(st)} END" for st in stats)
+    a = f"((CASE {own_d} END) * (CASE {own_n} END) / ((CASE {own_n} END) - 1.0D))"
+    b = f"least({others})"
+    return F.expr(
+        f"CASE WHEN (CASE {own_n} END) = 1.0D THEN 0.0D "
+        f"WHEN {a} = {b} THEN 0.0D "
+        f"ELSE ({b} - {a}) / greatest({a}, {b}) END"
     )
 
 
 def with_silhouette(
     df: DataFrame,
-    coords: Sequence[Column],
+    coords: Sequence[str],
     label_col: str,
     out: str = "s",
     max_clusters: int = DEFAULT_MAX_CLUSTERS,
 ) -> tuple[DataFrame, list[ClusterStats]]:
     """Add each row's silhouette value; also return the cluster statistics used."""
-    stats = cluster_stats(df, coords, label_col, max_clusters)
-    return df.withColumn(out, silhouette_column(coords, F.col(label_col), stats)), stats
+    stats = cluster_stats(df, [F.expr(c) for c in coords], label_col, max_clusters)
+    return df.withColumn(out, silhouette_column(coords, label_col, stats)), stats
 
 
-def mean_silhouette(df: DataFrame, coords: Sequence[Column], label_col: str) -> DataFrame:
+def mean_silhouette(df: DataFrame, coords: Sequence[str], label_col: str) -> DataFrame:
     """One row: ``silhouette`` (mean of s), ``n_rows`` and ``n_clusters``."""
     scored, stats = with_silhouette(df, coords, label_col)
     return scored.agg(
