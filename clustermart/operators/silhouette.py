@@ -65,35 +65,49 @@ def cluster_stats(
     return sorted(out, key=lambda s: s.label)
 
 
-def silhouette_column(coords: Sequence[str], label: str, stats: Sequence[ClusterStats]) -> Column:
-    """Each row's silhouette value ``s`` given the clusters' statistics.
+def add_silhouette(
+    df: DataFrame,
+    coords: Sequence[str],
+    label: str,
+    stats: Sequence[ClusterStats],
+    out: str = "s",
+) -> DataFrame:
+    """Add each row's silhouette value ``out`` given the clusters' statistics.
 
     ``coords`` are SQL expressions of the point's coordinates (column names or
-    element accesses). The whole formula is parsed from one SQL string.
+    element accesses). The squared norm, the distance to each cluster, then
+    ``a`` and ``b`` are separate projections, so the expressions grow with
+    clusters plus dimensions rather than with their product.
     """
     if len(stats) < 2:
         raise ValueError("the silhouette needs at least two clusters")
     xs = [f"({c})" for c in coords]
-    norm = " + ".join(f"{x} * {x}" for x in xs)
     lab = sql_ident(label)
-
-    def dist(st: ClusterStats) -> str:
-        dot = " + ".join(f"{x} * {sql_double(m)}" for x, m in zip(xs, st.mean))
-        return f"(({norm}) - 2.0D * ({dot}) + {sql_double(st.mean_sq)})"
+    tmp = f"_sil_{out}"
 
     def lit(value) -> str:
         return sql_double(value) if isinstance(value, float) else repr(int(value))
 
-    own_d = " ".join(f"WHEN {lab} = {lit(st.label)} THEN {dist(st)}" for st in stats)
-    own_n = " ".join(f"WHEN {lab} = {lit(st.label)} THEN {st.n}D" for st in stats)
-    others = ", ".join(f"CASE WHEN {lab} <> {lit(st.label)} THEN {dist(st)} END" for st in stats)
-    a = f"((CASE {own_d} END) * (CASE {own_n} END) / ((CASE {own_n} END) - 1.0D))"
-    b = f"least({others})"
-    return F.expr(
-        f"CASE WHEN (CASE {own_n} END) = 1.0D THEN 0.0D "
-        f"WHEN {a} = {b} THEN 0.0D "
-        f"ELSE ({b} - {a}) / greatest({a}, {b}) END"
+    with_norm = df.withColumn(f"{tmp}_x2", F.expr(" + ".join(f"{x} * {x}" for x in xs)))
+    dists = []
+    for i, st in enumerate(stats):
+        dot = " + ".join(f"{x} * {sql_double(m)}" for x, m in zip(xs, st.mean))
+        dists.append(F.expr(f"`{tmp}_x2` - 2.0D * ({dot}) + {sql_double(st.mean_sq)}").alias(f"{tmp}_d{i}"))
+    with_d = with_norm.select("*", *dists)
+    own_a = " ".join(
+        f"WHEN {lab} = {lit(st.label)} THEN `{tmp}_d{i}` * {st.n}D / {max(st.n - 1, 1)}D" for i, st in enumerate(stats)
+    )
+    own_n = " ".join(f"WHEN {lab} = {lit(st.label)} THEN {st.n}" for st in stats)
+    others = ", ".join(f"CASE WHEN {lab} <> {lit(st.label)} THEN `{tmp}_d{i}` END" for i, st in enumerate(stats))
+    with_ab = with_d.select(
+        "*",
+        F.expr(f"CASE {own_a} END").alias(f"{tmp}_a"),
+        F.expr(f"least({others})").alias(f"{tmp}_b"),
+        F.expr(f"CASE {own_n} END").alias(f"{tmp}_n"),
     )
+    a, b, n = F.col(f"{tmp}_a"), F.col(f"{tmp}_b"), F.col(f"{tmp}_n")
+    s = F.when(n == F.lit(1), F.lit(0.0)).when(a == b, F.lit(0.0)).otherwise((b - a) / F.greatest(a, b))
+    return with_ab.select(*df.columns, s.alias(out))
 
 
 def with_silhouette(
@@ -105,7 +119,7 @@ def with_silhouette(
 ) -> tuple[DataFrame, list[ClusterStats]]:
     """Add each row's silhouette value; also return the cluster statistics used."""
     stats = cluster_stats(df, [F.expr(c) for c in coords], label_col, max_clusters)
-    return df.withColumn(out, silhouette_column(coords, label_col, stats)), stats
+    return add_silhouette(df, coords, label_col, stats, out), stats
 
 
 def mean_silhouette(df: DataFrame, coords: Sequence[str], label_col: str) -> DataFrame:

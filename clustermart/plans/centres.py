@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from clustermart.operators.centres import LloydResult, lloyd_many, nearest
 from clustermart.operators.features import Standardizer, fit_standardizer
-from clustermart.operators.silhouette import cluster_stats, silhouette_column
+from clustermart.operators.silhouette import add_silhouette, cluster_stats
 from clustermart.plans.common import initial_centres
 from clustermart.plans.keyed import clean_rows
 from clustermart.spec import FEATURE_COLUMNS, MAX_ITER, MAX_K, MIN_K, TOLERANCE
@@ -148,7 +148,7 @@ def farthest_from_centre(spark: SparkSession, base_dir: str, n: int = 20) -> Dat
 
 def _silhouette_rows(labelled: DataFrame, label: str = "centre_id") -> tuple[DataFrame, int]:
     stats = cluster_stats(labelled, [F.col(c) for c in Z], label)
-    return labelled.withColumn("s", silhouette_column([f"`{c}`" for c in Z], label, stats)), len(stats)
+    return add_silhouette(labelled, [f"`{c}`" for c in Z], label, stats), len(stats)
 
 
 def silhouette_for_initial_centres(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -236,13 +236,14 @@ def sweep_k_from_initial_centres(
         ).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             stats = _stats_per_k(labelled, list(results))
-            s_cols = [
-                F.avg(silhouette_column([f"`{c}`" for c in Z], f"label_{k}", stats[k])).alias(f"s_{k}")
-                if len(stats[k]) >= 2
-                else F.lit(float("nan")).alias(f"s_{k}")
-                for k in results
-            ]
-            row = labelled.agg(*s_cols).collect()[0]
+            scored = labelled
+            for k in results:
+                if len(stats[k]) >= 2:
+                    scored = add_silhouette(scored, [f"`{c}`" for c in Z], f"label_{k}", stats[k], out=f"s_{k}")
+                else:
+                    scored = scored.withColumn(f"s_{k}", F.lit(float("nan")))
+            s_cols = [F.avg(f"s_{k}").alias(f"s_{k}") for k in results]
+            row = scored.agg(*s_cols).collect()[0]
         finally:
             labelled.unpersist()
     finally:
