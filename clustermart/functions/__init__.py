@@ -7,6 +7,7 @@ from clustermart.functions.ranges import (
     in_range,
     is_clean,
     is_missing,
+    passes_range,
     value_class,
 )
 
@@ -16,6 +17,7 @@ __all__ = [
     "in_range",
     "is_clean",
     "is_missing",
+    "passes_range",
     "revision_key",
     "strip_whitespace",
     "valid_code",

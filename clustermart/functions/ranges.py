@@ -15,15 +15,25 @@ from clustermart.spec import FEATURES, FeatureSpec
 
 
 def in_range(value: Column, low: float, high: float) -> Column:
-    """True when the value lies in [low, high]; False for NULL, NaN and infinities."""
-    return F.coalesce(value.between(F.lit(low), F.lit(high)) & ~F.isnan(value), F.lit(False))
+    """True when the value lies in [low, high]; False for NaN and infinities, NULL for NULL.
+
+    Written as plain comparisons so that, used as a filter, the bounds reach
+    the Parquet scan; a NULL result drops the row like False.
+    """
+    return (value >= F.lit(low)) & (value <= F.lit(high)) & ~F.isnan(value)
+
+
+def passes_range(value: Column, low: float, high: float) -> Column:
+    """Like :func:`in_range` but never NULL, for use in projections."""
+    return F.coalesce(in_range(value, low, high), F.lit(False))
 
 
 def is_clean(features: Sequence[FeatureSpec] = FEATURES) -> Column:
-    """True when every feature lies inside its range."""
-    test = F.lit(True)
+    """True when every feature lies inside its range (NULL, which filters like False, for NULLs)."""
+    test = None
     for spec in features:
-        test = test & in_range(F.col(spec.column), spec.low, spec.high)
+        one = in_range(F.col(spec.column), spec.low, spec.high)
+        test = one if test is None else test & one
     return test
 
 
@@ -35,7 +45,7 @@ def is_missing(value: Column) -> Column:
 def failed_features(features: Sequence[FeatureSpec] = FEATURES) -> Column:
     """The names of the features that fail their range, in feature order."""
     flags = [
-        F.when(~in_range(F.col(spec.column), spec.low, spec.high), F.lit(spec.column))
+        F.when(~passes_range(F.col(spec.column), spec.low, spec.high), F.lit(spec.column))
         for spec in features
     ]
     return F.filter(F.array(*flags), lambda name: name.isNotNull())

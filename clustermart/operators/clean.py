@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clustermart.functions import failed_features, in_range, is_clean, is_missing
+from clustermart.functions import failed_features, is_clean, is_missing, passes_range
 from clustermart.spec import FEATURES, FeatureSpec
 
 
@@ -57,7 +57,7 @@ def rejected(df: DataFrame, features: Sequence[FeatureSpec] = FEATURES) -> DataF
         missing = missing | is_missing(F.col(f.column))
     any_fail = F.lit(False)
     for f in features:
-        any_fail = any_fail | ~in_range(F.col(f.column), f.low, f.high)
+        any_fail = any_fail | ~passes_range(F.col(f.column), f.low, f.high)
     return df.where(any_fail).select(
         *df.columns,
         failed_features(features).alias("failed_features"),

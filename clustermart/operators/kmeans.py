@@ -10,6 +10,7 @@ pipeline (assembler, scaler, k-means) that scores unscaled rows.
 from __future__ import annotations
 
 import math
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -91,19 +92,32 @@ METRICS_SCHEMA = T.StructType(
 
 
 def sweep_k(
-    scaled: DataFrame, min_k: int, max_k: int, seed: int, max_iter: int, tol: float
+    scaled: DataFrame,
+    min_k: int,
+    max_k: int,
+    seed: int,
+    max_iter: int,
+    tol: float,
+    concurrent_fits: int = 4,
 ) -> list[Candidate]:
-    """Fit and score every k in ``min_k..max_k`` over one persisted frame."""
+    """Fit and score every k in ``min_k..max_k`` over one persisted frame.
+
+    The fits are independent, so up to ``concurrent_fits`` of them run as
+    concurrent Spark jobs sharing the cached vectors; each fit's result depends
+    only on its k, the seed and the data, not on the others.
+    """
     if min_k > max_k:
         raise ValueError("min_k must not exceed max_k")
     data = scaled.select(SCALED).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        out = []
-        for k in range(min_k, max_k + 1):
+        data.count()
+
+        def one(k: int) -> Candidate:
             model, iterations = fit_kmeans(data, k, seed, max_iter, tol)
-            score = silhouette(model.transform(data))
-            out.append(Candidate(k, score, iterations, model))
-        return out
+            return Candidate(k, silhouette(model.transform(data)), iterations, model)
+
+        with ThreadPoolExecutor(max_workers=max(1, concurrent_fits)) as pool:
+            return list(pool.map(one, range(min_k, max_k + 1)))
     finally:
         data.unpersist()
 

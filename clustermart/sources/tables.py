@@ -64,12 +64,19 @@ def write_metrics(metrics: DataFrame, path: str) -> None:
     metrics.coalesce(1).write.mode("overwrite").json(path)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists, asked of the Hadoop file system that serves it."""
+    sc = spark.sparkContext
+    hadoop_path = sc._jvm.org.apache.hadoop.fs.Path(path)
+    return bool(hadoop_path.getFileSystem(sc._jsc.hadoopConfiguration()).exists(hadoop_path))
+
+
 def _log(spark: SparkSession, root: str) -> DataFrame | None:
+    location = f"{root}/_log"
+    if not path_exists(spark, location):
+        return None
     try:
-        log = spark.read.schema(LOG_SCHEMA).json(f"{root}/_log")
-        # Touch the files now so that a missing log is detected here.
-        log.limit(0).collect()
-        return log
+        return spark.read.schema(LOG_SCHEMA).json(location)
     except AnalysisException:
         return None
 
