@@ -77,11 +77,17 @@ def ingest(
     a seeded hash of the code. Returns the source and written row counts.
     """
     create_keyed_table(spark, table_root, PRODUCT_TABLE_SCHEMA)
-    wide = newest_nutrient_rows(source)
-    capped = sample_capped(wide, row_cap, seed, key="code")
-    counted, obs = _count_rows(capped, "ingest_written")
-    upsert_keyed_table(spark, table_root, counted.select(*PRODUCT_TABLE_SCHEMA.fieldNames()), note="ingest")
-    counts = {"source": source.count(), "written": int(obs.get["rows"])}
+    # One row per product, far smaller than the records: kept so that counting
+    # it for the cap and writing it do not reshape the records twice.
+    wide = newest_nutrient_rows(source).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        capped = sample_capped(wide, row_cap, seed, key="code")
+        counted, obs = _count_rows(capped, "ingest_written")
+        upsert_keyed_table(spark, table_root, counted.select(*PRODUCT_TABLE_SCHEMA.fieldNames()), note="ingest")
+        written = int(obs.get["rows"])
+    finally:
+        wide.unpersist()
+    counts = {"source": source.count(), "written": written}
     log.info("ingest: %s", counts)
     return counts
 
