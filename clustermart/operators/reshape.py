@@ -48,14 +48,36 @@ def unnest_attributes(
     """
     explode = F.posexplode_outer if outer else F.posexplode
     exploded = df.select(*carry, explode(_entry_arrays(array_col, name_field, value_field)).alias("pos", "e"))
-    return exploded.select(
-        *carry,
-        F.col("pos").cast("int").alias("pos"),
-        F.col("e.n").alias(NUTRIENT_NAME),
-        F.col("e.v").try_cast("double").alias(NUTRIENT_VALUE),
+    return extract_attribute(exploded.withColumn("pos", F.col("pos").cast("int")), "e", "n", "v")
+
+
+def extract_attribute(
+    df: DataFrame,
+    struct_col: str,
+    name_field: str = "name",
+    value_field: str = "100g",
+) -> DataFrame:
+    """Replace a struct column by its name field and its value field cast to double.
+
+    The cast is lenient (``try_cast``): a value that is not a number becomes
+    NULL instead of failing the job under ANSI mode.
+    """
+    entry = F.col(struct_col)
+    others = [c for c in df.columns if c != struct_col]
+    return df.select(
+        *others,
+        entry.getField(name_field).alias(NUTRIENT_NAME),
+        entry.getField(value_field).try_cast("double").alias(NUTRIENT_VALUE),
     )
 
 
+def rename_features(df: DataFrame, mapping: dict[str, str] | None = None) -> DataFrame:
+    """Rename source nutrient names to column names, by default ``energy-kcal`` to ``energy_kcal``."""
+    if mapping is None:
+        mapping = {f.source_name: f.column for f in FEATURES if f.source_name != f.column}
+    return df.withColumnsRenamed({k: v for k, v in mapping.items() if k in df.columns})
+
+
 def filter_attributes(df: DataFrame, names: Sequence[str], name_col: str = NUTRIENT_NAME) -> DataFrame:
     """Keep rows whose name equals one of ``names`` exactly (case, spaces and accents matter)."""
     return df.where(F.col(name_col).isin(list(names)))

@@ -169,11 +169,6 @@ def silhouette_per_cluster(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-_CENTRE_SCHEMA = T.StructType(
-    [T.StructField("centre_id", T.LongType())] + [T.StructField(c, T.DoubleType()) for c in FEATURE_COLUMNS]
-)
-
-
 def lloyd_from_initial_centres(spark: SparkSession, base_dir: str) -> DataFrame:
     """Lloyd's k-means from the eight given centres until they settle (at most 50 rounds).
 
