@@ -14,7 +14,7 @@ from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
+from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.evaluation import ClusteringEvaluator
@@ -117,7 +117,7 @@ def sweep_k(
             return Candidate(k, silhouette(model.transform(data)), iterations, model)
 
         with ThreadPoolExecutor(max_workers=max(1, concurrent_fits)) as pool:
-            return list(pool.map(one, range(min_k, max_k + 1)))
+            return list(pool.map(inheritable_thread_target(one), range(min_k, max_k + 1)))
     finally:
         data.unpersist()
 
