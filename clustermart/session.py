@@ -14,13 +14,20 @@ from pyspark.sql import SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder, registering a local one if none is set."""
+    """The session's shared checkpoint folder.
+
+    Uses ``spark.checkpoint.dir``. When it is unset, a local session (tests,
+    single-machine runs) registers a private temporary folder; on a cluster
+    that would scatter output over machine-local disks, so it is an error.
+    """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder on a file system shared by the cluster")
         configured = tempfile.mkdtemp(prefix="clustermart-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir().rstrip("/")
