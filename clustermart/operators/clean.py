@@ -29,19 +29,20 @@ def drop_incomplete(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df.where(keep)
 
 
-def dedup_by_key(df: DataFrame, key: str = "code", order_by: Sequence | None = None) -> DataFrame:
+def dedup_by_key(df: DataFrame, key: str = "code", order_by: Sequence[str] | None = None) -> DataFrame:
     """Keep one row per key.
 
     Without ``order_by`` any row of a key may be kept (a hash aggregate with
-    map-side combining). With ``order_by``, the first row in that order is
-    kept, which fixes the choice at the price of a sort within each key.
+    map-side combining). With ``order_by`` (column names, ascending, NULL
+    first), the first row in that order is kept: one ``min`` over a struct of
+    the order columns and the row, which is also combined map-side, so a key
+    holding a large share of the rows never lands whole in one task.
     """
     if order_by is None:
         return df.dropDuplicates([key])
-    from pyspark.sql import Window
-
-    w = Window.partitionBy(key).orderBy(*order_by)
-    return df.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
+    row = F.struct(*[F.col(c) for c in df.columns]).alias("_row")
+    ordered = F.struct(*[F.col(c).alias(f"_o{i}") for i, c in enumerate(order_by)], row)
+    return df.groupBy(key).agg(F.min(ordered).alias("_m")).select("_m._row.*")
 
 
 def clean(df: DataFrame, key: str = "code", features: Sequence[FeatureSpec] = FEATURES) -> DataFrame:

@@ -196,3 +196,13 @@ def test_missing_values_fail_vector_assembly(spark):
         assemble_features(df, FEATURE_COLUMNS).collect()
     ok = assemble_features(_keyed(spark, [("a", 1.0, float("inf"), 1.0, 1.0, 1.0)]), FEATURE_COLUMNS)
     assert math.isinf(ok.collect()[0].features[1])
+
+
+def test_ordered_dedup_keeps_the_first_row(spark):
+    from clustermart.operators.clean import dedup_by_key
+
+    rows = [("a", 3.0, 1.0, 1.0, 1.0, 1.0), ("a", 1.0, 2.0, 1.0, 1.0, 1.0), ("b", None, 5.0, 1.0, 1.0, 1.0), ("b", 2.0, 6.0, 1.0, 1.0, 1.0)]
+    out = {r.code: r for r in dedup_by_key(_keyed(spark, rows), "code", ["energy_kcal"]).collect()}
+    assert out["a"].fat == 2.0
+    assert out["b"].fat == 5.0
+    assert dedup_by_key(_keyed(spark, rows), "code").count() == 2
