@@ -93,6 +93,27 @@ FROM c, s
 """
 
 
+# General Atwater factors, kcal per gram: fat 9, carbohydrates 4, proteins 4.
+ATWATER_KCAL_PER_GRAM = {"fat": 9.0, "carbohydrates": 4.0, "proteins": 4.0}
+# A product is implausible when stated and estimated energy differ by more than
+# both 20 % of the larger of the two and 20 kcal.
+ENERGY_RELATIVE_TOLERANCE = 0.2
+ENERGY_ABSOLUTE_TOLERANCE = 20.0
+
+ENERGY_MISMATCH_SQL = f"""
+WITH c AS (
+  SELECT code, energy_kcal, 9.0 * fat + 4.0 * carbohydrates + 4.0 * proteins AS estimated_kcal
+  FROM keyed_products WHERE {_CLEAN_SQL}
+)
+SELECT code, energy_kcal, estimated_kcal, energy_kcal - estimated_kcal AS difference,
+       CASE WHEN greatest(energy_kcal, estimated_kcal) = 0 THEN 0.0
+            ELSE (energy_kcal - estimated_kcal) / greatest(energy_kcal, estimated_kcal) END AS relative_difference
+FROM c
+WHERE abs(energy_kcal - estimated_kcal) > {ENERGY_ABSOLUTE_TOLERANCE}
+  AND abs(energy_kcal - estimated_kcal) > {ENERGY_RELATIVE_TOLERANCE} * greatest(energy_kcal, estimated_kcal)
+"""
+
+
 def clean_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """The keyed rows that pass the range test."""
     return filter_ranges(keyed_products(spark, base_dir))
@@ -169,3 +190,31 @@ def sample_products_fraction(spark: SparkSession, base_dir: str) -> DataFrame:
     Whether a product is kept depends only on its code and the seed.
     """
     return sample_fraction(clean_rows(spark, base_dir), 0.25, SEED, key="code")
+
+
+def energy_consistency_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Clean products whose stated energy disagrees with the energy their macronutrients imply.
+
+    The estimate uses the general Atwater factors (9 kcal/g fat, 4 kcal/g
+    carbohydrates and proteins). A product is listed when the two differ by more
+    than 20 % of the larger and by more than 20 kcal: values the range test
+    accepts but that are unlikely to be right, such as kJ typed as kcal.
+    """
+    rows = clean_rows(spark, base_dir)
+    estimate = None
+    for column, factor in ATWATER_KCAL_PER_GRAM.items():
+        term = F.col(column) * F.lit(factor)
+        estimate = term if estimate is None else estimate + term
+    with_estimate = rows.select("code", "energy_kcal", estimate.alias("estimated_kcal"))
+    difference = F.col("energy_kcal") - F.col("estimated_kcal")
+    larger = F.greatest("energy_kcal", "estimated_kcal")
+    return with_estimate.where(
+        (F.abs(difference) > F.lit(ENERGY_ABSOLUTE_TOLERANCE))
+        & (F.abs(difference) > F.lit(ENERGY_RELATIVE_TOLERANCE) * larger)
+    ).select(
+        "code",
+        "energy_kcal",
+        "estimated_kcal",
+        difference.alias("difference"),
+        F.when(larger == 0, F.lit(0.0)).otherwise(difference / larger).alias("relative_difference"),
+    )
