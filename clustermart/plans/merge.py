@@ -8,8 +8,6 @@ products that disappear from the source keep their stored rows.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -100,10 +98,6 @@ def merge_into_keyed_products(spark: SparkSession, base_dir: str) -> DataFrame:
     return scan_keyed_table(spark, root, PRODUCT_TABLE_SCHEMA)
 
 
-def _marker(ts: dt.datetime) -> str:
-    return ts.astimezone(dt.timezone.utc).isoformat() if ts.tzinfo else ts.isoformat()
-
-
 def newest_rows_per_export(source: DataFrame) -> DataFrame:
     """Per valid code and export, the wide row built from that export's records only."""
     entries = wanted_entries(filter_valid_key(source), ["code", "rev", "last_modified_t", "exported_at"])
@@ -127,18 +121,20 @@ def apply_exports(
     Returns the markers of the exports applied by this call.
     """
     done = applied_markers(spark, table_root)
-    # One timestamp per daily export: a short list.
-    exports = sorted(r[0] for r in source.select("exported_at").distinct().collect() if r[0] is not None)
-    pending = [e for e in exports if _marker(e) not in done]
+    # Exports are named by their timestamp in epoch microseconds, whatever the
+    # time zone of the driver; one per daily export, a short list.
+    export_id = F.unix_micros("exported_at")
+    exports = sorted(r[0] for r in source.select(export_id.alias("e")).distinct().collect() if r[0] is not None)
+    pending = [e for e in exports if f"export:{e}" not in done]
     step = exports_per_commit or max(len(pending), 1)
     applied: list[str] = []
     for i in range(0, len(pending), step):
         group = pending[i : i + step]
-        per_export = newest_rows_per_export(source.where(F.col("exported_at").isin(group)))
+        per_export = newest_rows_per_export(source.where(export_id.isin(group)))
         latest = per_export.groupBy("code").agg(
             *[F.max_by(c, "exported_at").alias(c) for c in FEATURE_COLUMNS]
         )
-        markers = [_marker(e) for e in group]
+        markers = [f"export:{e}" for e in group]
         upsert_keyed_table(spark, table_root, latest, applied=markers, note="exports")
         applied += markers
     return applied
