@@ -117,7 +117,7 @@ def sweep_k(
             return Candidate(k, silhouette(model.transform(data)), iterations, model)
 
         with ThreadPoolExecutor(max_workers=max(1, concurrent_fits)) as pool:
-            return list(pool.map(inheritable_thread_target(one), range(min_k, max_k + 1)))
+            return list(pool.map(inheritable_thread_target(scaled.sparkSession)(one), range(min_k, max_k + 1)))
     finally:
         data.unpersist()
 

@@ -150,3 +150,37 @@ def test_training_saves_a_model_that_rescores_the_same(spark, sf_small):
     joined = rescored.select("code", F.col("prediction").alias("again")).join(predictions, "code")
     assert joined.where(F.col("again") != F.col("prediction")).count() == 0
     assert joined.count() == predictions.count()
+
+
+def _z_matrix(spark, df, scaler_source):
+    from clustermart.operators.features import fit_standardizer
+
+    scaler = fit_standardizer(scaler_source, FEATURE_COLUMNS)
+    rows = df.select(*FEATURE_COLUMNS, *[c for c in df.columns if c not in FEATURE_COLUMNS]).collect()
+    z = np.array([scaler.scale([r[c] for c in FEATURE_COLUMNS]) for r in rows])
+    return z, rows, scaler
+
+
+def test_fixed_k_centres_are_member_means(spark, sf_mid):
+    from clustermart.plans.keyed import clean_rows
+
+    clean = clean_rows(spark, sf_mid)
+    out = stages.fit_kmeans_fixed_k(spark, sf_mid).orderBy("cluster").collect()
+    z, _, scaler = _z_matrix(spark, clean, clean)
+    centres_z = np.array([scaler.scale([r[c] for c in FEATURE_COLUMNS]) for r in out])
+    nearest = ((z[:, None, :] - centres_z[None, :, :]) ** 2).sum(2).argmin(1)
+    sizes = np.bincount(nearest, minlength=len(out))
+    assert np.abs(sizes - np.array([r.n_rows for r in out])).sum() <= 0.001 * len(z) * 2
+    for j in range(len(out)):
+        assert np.abs(z[nearest == j].mean(0) - centres_z[j]).max() <= 1e-3
+
+
+def test_best_model_predictions_are_nearest_cluster_means(spark, sf_mid):
+    predictions = stages.train_best_model(spark, sf_mid)
+    z, rows, _ = _z_matrix(spark, predictions, predictions)
+    labels = np.array([r.prediction for r in rows])
+    ids = np.unique(labels)
+    assert len(ids) >= 2
+    means = np.array([z[labels == j].mean(0) for j in ids])
+    nearest = ids[((z[:, None, :] - means[None, :, :]) ** 2).sum(2).argmin(1)]
+    assert (nearest != labels).sum() <= 0.001 * len(labels)
