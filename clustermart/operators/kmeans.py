@@ -145,11 +145,21 @@ def pipeline(asm: VectorAssembler, scaler: StandardScalerModel, model: KMeansMod
     return PipelineModel(stages=[asm, scaler, model])
 
 
-def save_model(model: PipelineModel, path: str) -> None:
-    model.write().overwrite().save(path)
+def save_model(spark: SparkSession, model: PipelineModel, root: str) -> int:
+    """Save the pipeline as the next version under ``root``; earlier versions stay."""
+    from clustermart.sources import log_version, new_version
 
+    version, path = new_version(spark, root)
+    model.write().save(path)
+    log_version(spark, root, version, path, "pipeline-model", note="model")
+    return version
 
-def load_model(path: str) -> PipelineModel:
+
+def load_model(spark: SparkSession, root: str) -> PipelineModel:
+    """Load the current saved pipeline under ``root``."""
+    from clustermart.sources import current_path
+
+    path, _ = current_path(spark, root)
     return PipelineModel.load(path)
 
 

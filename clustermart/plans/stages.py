@@ -43,7 +43,8 @@ from clustermart.session import run_dir
 from clustermart.sources import (
     adopt_dataset,
     create_keyed_table,
-    overwrite_parquet,
+    read_current,
+    replace_parquet,
     scan_keyed_table,
     upsert_keyed_table,
     write_metrics,
@@ -114,7 +115,7 @@ def prepare(
     seed: int = SEED,
     raw: DataFrame | None = None,
 ) -> dict[str, int]:
-    """Clean the keyed product table, cap it, and overwrite the model-input dataset.
+    """Clean the keyed product table, cap it, and replace the model-input dataset.
 
     Returns the raw, cleaned and sampled row counts.
     """
@@ -123,7 +124,7 @@ def prepare(
     sample, counts, cleaned = model_input(raw, row_cap, seed)
     try:
         counted, obs = _count_rows(sample, "prepare_sampled")
-        overwrite_parquet(counted, model_input_path)
+        replace_parquet(spark, model_input_path, counted, note="model input")
         counts["sampled"] = int(obs.get["rows"])
     finally:
         cleaned.unpersist()
@@ -164,16 +165,16 @@ def train(
 
     Fails on NULL or NaN features, on empty input and when no model wins.
     """
-    data = _spread(spark.read.parquet(model_input_path).select("code", *FEATURE_COLUMNS))
+    data = _spread(read_current(spark, model_input_path).select("code", *FEATURE_COLUMNS))
     scaled, asm, scaler = prepare_features(data, FEATURE_COLUMNS)
     scaled = scaled.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         candidates = sweep_k(scaled, min_k, max_k, seed, max_iter, tol)
         best = select_best(candidates)
-        save_model(pipeline(asm, scaler, best.model), model_path)
-        write_metrics(metrics_frame(spark, candidates), metrics_path)
+        save_model(spark, pipeline(asm, scaler, best.model), model_path)
+        write_metrics(spark, metrics_path, metrics_frame(spark, candidates))
         predictions = project_predictions(best.model.transform(scaled), "code", FEATURE_COLUMNS)
-        overwrite_parquet(predictions, predictions_path)
+        replace_parquet(spark, predictions_path, predictions, note="predictions")
     finally:
         scaled.unpersist()
     for c in candidates:
@@ -183,7 +184,7 @@ def train(
 
 def publish_predictions(spark: SparkSession, predictions_path: str, table_root: str) -> dict[str, int]:
     """Upsert a predictions dataset into the keyed cluster table; returns the rows read."""
-    predictions = spark.read.parquet(predictions_path).select(*CLUSTER_TABLE_SCHEMA.fieldNames())
+    predictions = read_current(spark, predictions_path).select(*CLUSTER_TABLE_SCHEMA.fieldNames())
     create_keyed_table(spark, table_root, CLUSTER_TABLE_SCHEMA)
     incoming = predictions.dropDuplicates(["code"])
     counted, obs = _count_rows(incoming, "publish_read")
@@ -228,7 +229,7 @@ def prepare_model_input(spark: SparkSession, base_dir: str) -> DataFrame:
     """Clean and cap the keyed product table into a fresh model-input dataset and return it."""
     path = run_dir(spark, "model_input")
     prepare(spark, None, path, raw=keyed_products(spark, base_dir))
-    return spark.read.parquet(path)
+    return read_current(spark, path)
 
 
 def _trained(spark: SparkSession, base_dir: str) -> TrainResult:
@@ -242,13 +243,13 @@ def _trained(spark: SparkSession, base_dir: str) -> TrainResult:
 def train_best_model(spark: SparkSession, base_dir: str) -> DataFrame:
     """Prepare the model input, train for k = 2..8, and return the written predictions."""
     result = _trained(spark, base_dir)
-    return spark.read.parquet(result.predictions_path)
+    return read_current(spark, result.predictions_path)
 
 
 def score_products_with_model(spark: SparkSession, base_dir: str) -> DataFrame:
     """Reload the saved best model and assign every clean keyed product to a cluster."""
     result = _trained(spark, base_dir)
-    model = load_model(result.model_path)
+    model = load_model(spark, result.model_path)
     rows = filter_ranges(keyed_products(spark, base_dir)).select("code", *FEATURE_COLUMNS)
     return project_predictions(model.transform(rows), "code", FEATURE_COLUMNS)
 
@@ -256,7 +257,7 @@ def score_products_with_model(spark: SparkSession, base_dir: str) -> DataFrame:
 def best_model_cluster_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per cluster of the best trained model: product count and mean nutrient values."""
     result = _trained(spark, base_dir)
-    predictions = spark.read.parquet(result.predictions_path)
+    predictions = read_current(spark, result.predictions_path)
     return predictions.groupBy(PREDICTION).agg(
         F.lit(result.best_k).alias("k"),
         F.count(F.lit(1)).alias("n_products"),

@@ -1,12 +1,17 @@
-"""Reading and writing tables: Parquet datasets and keyed, versioned tables."""
+"""Reading and writing tables: Parquet datasets, versioned datasets and keyed tables."""
 
 from clustermart.sources.tables import (
     adopt_dataset,
     applied_markers,
     commit_version,
     create_keyed_table,
-    overwrite_parquet,
+    current_path,
+    log_version,
+    new_version,
+    path_exists,
+    read_current,
     read_table,
+    replace_parquet,
     scan_keyed_table,
     scan_parquet,
     upsert_keyed_table,
@@ -19,8 +24,13 @@ __all__ = [
     "applied_markers",
     "commit_version",
     "create_keyed_table",
-    "overwrite_parquet",
+    "current_path",
+    "log_version",
+    "new_version",
+    "path_exists",
+    "read_current",
     "read_table",
+    "replace_parquet",
     "scan_keyed_table",
     "scan_parquet",
     "upsert_keyed_table",

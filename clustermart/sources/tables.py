@@ -49,21 +49,11 @@ def scan_parquet(spark: SparkSession, path: str, schema: T.StructType | None = N
     return reader.parquet(path)
 
 
-def overwrite_parquet(df: DataFrame, path: str) -> None:
-    """Replace a Parquet dataset. The path must not be an input of ``df``."""
-    df.write.mode("overwrite").parquet(path)
-
-
 def write_rows(df: DataFrame, path: str) -> None:
     """Write rows to a new Parquet dataset, failing if it exists (quarantine tables)."""
     df.write.mode("errorifexists").parquet(path)
 
 
-def write_metrics(metrics: DataFrame, path: str) -> None:
-    """Store metric records as JSON Lines, one record per row."""
-    metrics.coalesce(1).write.mode("overwrite").json(path)
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists, asked of the Hadoop file system that serves it."""
     sc = spark.sparkContext
@@ -103,6 +93,26 @@ def _append_log(spark: SparkSession, root: str, version: int, data: str, fmt: st
     spark.createDataFrame([row], LOG_SCHEMA).coalesce(1).write.mode("append").json(f"{root}/_log")
 
 
+def new_version(spark: SparkSession, root: str) -> tuple[int, str]:
+    """The next version number of a versioned dataset and a fresh folder for its data."""
+    current = _current(spark, root)
+    version = 0 if current is None else current.version + 1
+    return version, f"{root}/v{version:08d}-{uuid.uuid4().hex[:8]}"
+
+
+def log_version(
+    spark: SparkSession,
+    root: str,
+    version: int,
+    data: str,
+    fmt: str,
+    note: str = "",
+    applied: Iterable[str] = (),
+) -> None:
+    """Make a completely written version the current one."""
+    _append_log(spark, root, version, data, fmt, note, applied)
+
+
 def commit_version(
     spark: SparkSession,
     root: str,
@@ -111,15 +121,44 @@ def commit_version(
     applied: Iterable[str] = (),
     fmt: str = "parquet",
 ) -> int:
-    """Write ``df`` as the next complete version of the table and log it."""
-    current = _current(spark, root)
-    version = 0 if current is None else current.version + 1
-    data = f"{root}/v{version:08d}-{uuid.uuid4().hex[:8]}"
+    """Write ``df`` as the next complete version of the dataset and log it."""
+    version, data = new_version(spark, root)
     df.write.format(fmt).mode("errorifexists").save(data)
-    _append_log(spark, root, version, data, fmt, note, applied)
+    log_version(spark, root, version, data, fmt, note, applied)
     return version
 
 
+def replace_parquet(spark: SparkSession, root: str, df: DataFrame, note: str = "replace") -> int:
+    """Replace a dataset (model input, predictions) by a new version.
+
+    Readers of :func:`read_current` see only the new rows once it is logged;
+    earlier versions are left in place, never deleted.
+    """
+    return commit_version(spark, root, df, note=note)
+
+
+def write_metrics(spark: SparkSession, root: str, metrics: DataFrame) -> int:
+    """Store metric records as a new JSON Lines version, one record per row."""
+    return commit_version(spark, root, metrics.coalesce(1), note="metrics", fmt="json")
+
+
+def current_path(spark: SparkSession, root: str) -> tuple[str, str]:
+    """The data folder and format of the current version."""
+    current = _current(spark, root)
+    if current is None:
+        raise FileNotFoundError(f"no versioned dataset at {root}")
+    return current.data, current.format or "parquet"
+
+
+def read_current(spark: SparkSession, root: str, schema: T.StructType | None = None) -> DataFrame:
+    """Read the current version of a versioned dataset or keyed table."""
+    data, fmt = current_path(spark, root)
+    reader = spark.read.format(fmt)
+    if schema is not None:
+        reader = reader.schema(schema)
+    return reader.load(data)
+
+
 def adopt_dataset(spark: SparkSession, root: str, path: str, note: str = "adopted", fmt: str = "parquet") -> bool:
     """Register an existing dataset as the first version of an empty table, without copying.
 
@@ -146,13 +185,7 @@ def create_keyed_table(spark: SparkSession, root: str, schema: T.StructType, key
 
 def scan_keyed_table(spark: SparkSession, root: str, schema: T.StructType | None = None) -> DataFrame:
     """Read the current version of a keyed table."""
-    current = _current(spark, root)
-    if current is None:
-        raise FileNotFoundError(f"no keyed table at {root}")
-    reader = spark.read.format(current.format or "parquet")
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.load(current.data)
+    return read_current(spark, root, schema)
 
 
 def upsert_keyed_table(

@@ -138,14 +138,15 @@ def test_training_saves_a_model_that_rescores_the_same(spark, sf_small):
     from clustermart.operators.kmeans import load_model
     from clustermart.plans.common import keyed_products
     from clustermart.plans.stages import _trained
+    from clustermart.sources import read_current
 
     result = _trained(spark, sf_small)
-    metrics = spark.read.json(result.metrics_path).orderBy("k").collect()
+    metrics = read_current(spark, result.metrics_path).orderBy("k").collect()
     assert [r.k for r in metrics] == list(range(2, 9))
     assert all(1 <= r.iterations <= 50 for r in metrics)
-    predictions = spark.read.parquet(result.predictions_path)
+    predictions = read_current(spark, result.predictions_path)
     assert predictions.select("prediction").distinct().count() >= 2
-    model = load_model(result.model_path)
+    model = load_model(spark, result.model_path)
     rescored = model.transform(keyed_products(spark, sf_small).join(predictions.select("code"), "code"))
     joined = rescored.select("code", F.col("prediction").alias("again")).join(predictions, "code")
     assert joined.where(F.col("again") != F.col("prediction")).count() == 0

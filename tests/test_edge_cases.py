@@ -206,3 +206,18 @@ def test_ordered_dedup_keeps_the_first_row(spark):
     assert out["a"].fat == 2.0
     assert out["b"].fat == 5.0
     assert dedup_by_key(_keyed(spark, rows), "code").count() == 2
+
+
+def test_replacing_a_dataset_keeps_earlier_versions(spark):
+    import os
+
+    from clustermart.sources import current_path, read_current, replace_parquet
+
+    schema = T.StructType([T.StructField("code", T.StringType()), T.StructField("fat", T.DoubleType())])
+    root = run_dir(spark, "replace_case")
+    replace_parquet(spark, root, spark.createDataFrame([("a", 1.0)], schema))
+    first, _ = current_path(spark, root)
+    replace_parquet(spark, root, spark.createDataFrame([("b", 2.0)], schema))
+    assert [tuple(r) for r in read_current(spark, root).collect()] == [("b", 2.0)]
+    assert [tuple(r) for r in spark.read.parquet(first).collect()] == [("a", 1.0)]
+    assert os.path.isdir(first.removeprefix("file:"))
