@@ -194,11 +194,33 @@ def publish_predictions(spark: SparkSession, predictions_path: str, table_root:
     return counts
 
 
+STAGE_COUNT_SCHEMA = T.StructType(
+    [
+        T.StructField("run_at", T.StringType()),
+        T.StructField("stage", T.StringType()),
+        T.StructField("n_rows", T.LongType()),
+    ]
+)
+
+
+def record_counts(spark: SparkSession, path: str, counts: dict[str, int]) -> None:
+    """Append one (run_at, stage, n_rows) row per count to the run's count table."""
+    import datetime as dt
+
+    run_at = dt.datetime.now(dt.timezone.utc).isoformat()
+    rows = [(run_at, stage, int(n)) for stage, n in counts.items()]
+    spark.createDataFrame(rows, STAGE_COUNT_SCHEMA).coalesce(1).write.mode("append").json(path)
+
+
 def run_pipeline(spark: SparkSession, config: PipelineConfig) -> DataFrame:
-    """Run ingest, prepare, train and publish in one session; returns the published table."""
+    """Run ingest, prepare, train and publish in one session; returns the published table.
+
+    The row counts of every stage are appended to ``<work_dir>/stage_counts``.
+    """
     source = spark.read.parquet(config.source_path)
-    ingest(spark, source, config.raw_table, config.row_cap, config.seed)
-    prepare(spark, config.raw_table, config.model_input_path, config.row_cap, config.seed)
+    counts = {f"ingest_{k}": v for k, v in ingest(spark, source, config.raw_table, config.row_cap, config.seed).items()}
+    prepared = prepare(spark, config.raw_table, config.model_input_path, config.row_cap, config.seed)
+    counts.update({f"prepare_{k}": v for k, v in prepared.items()})
     train(
         spark,
         config.model_input_path,
@@ -211,7 +233,9 @@ def run_pipeline(spark: SparkSession, config: PipelineConfig) -> DataFrame:
         config.max_iter,
         config.tolerance,
     )
-    publish_predictions(spark, config.predictions_path, config.clusters_table)
+    published = publish_predictions(spark, config.predictions_path, config.clusters_table)
+    counts.update({f"publish_{k}": v for k, v in published.items()})
+    record_counts(spark, f"{config.work_dir}/stage_counts", counts)
     return scan_keyed_table(spark, config.clusters_table, CLUSTER_TABLE_SCHEMA)
 
 
