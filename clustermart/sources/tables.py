@@ -198,12 +198,18 @@ def upsert_keyed_table(
 ) -> int:
     """Insert new keys and replace the whole row of existing ones; keep all other rows.
 
-    ``incoming`` must hold at most one row per key. The merge is an anti-join
-    of the stored rows against the incoming keys, followed by a union, written
-    as a new version; the stored version stays readable until it is complete.
+    ``incoming`` must hold at most one row per key. The merge is one full outer
+    join on the key: a key present in ``incoming`` takes all of its values,
+    NULLs included, and every other key keeps its stored row. Each side is read
+    once, and the merge is written as a new version, so the stored version
+    stays readable until it is complete.
     """
     existing = scan_keyed_table(spark, root)
-    columns = existing.columns
-    kept = existing.join(incoming.select(key), on=key, how="left_anti")
-    merged = kept.unionByName(incoming.select(*columns))
+    others = [c for c in existing.columns if c != key]
+    new = incoming.select(key, *[F.col(c).alias(f"_new_{c}") for c in others], F.lit(True).alias("_new"))
+    old = existing.select(key, *[F.col(c).alias(f"_old_{c}") for c in others])
+    merged = old.join(new, on=key, how="full_outer").select(
+        key,
+        *[F.when(F.col("_new"), F.col(f"_new_{c}")).otherwise(F.col(f"_old_{c}")).alias(c) for c in others],
+    )
     return commit_version(spark, root, merged, note=note, applied=applied)
