@@ -12,8 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clustermart.functions import strip_whitespace, valid_code
-from clustermart.operators.clean import filter_ranges
+from clustermart.functions import is_clean, strip_whitespace, valid_code
 from clustermart.operators.reshape import filter_valid_key
 from clustermart.plans.common import food_products, keyed_products
 from clustermart.spec import WANTED_NAMES
@@ -235,8 +234,6 @@ def stage_row_counts(spark: SparkSession, base_dir: str) -> DataFrame:
         F.sum(F.when(ok, F.col("wanted"))).alias("wanted"),
         F.count(F.when(ok & (F.col("wanted") > 0), 1)).alias("pivoted"),
     )
-    keyed = keyed_products(spark, base_dir)
-    cleaned = filter_ranges(keyed)
     food_rows = food.select(
         F.explode(
             F.array(
@@ -247,6 +244,13 @@ def stage_row_counts(spark: SparkSession, base_dir: str) -> DataFrame:
             )
         ).alias("s")
     ).select("s.*")
-    raw_rows = keyed.agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit("raw").alias("stage"), "n_rows")
-    clean_rows = cleaned.agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit("cleaned").alias("stage"), "n_rows")
-    return food_rows.unionByName(raw_rows).unionByName(clean_rows)
+    keyed = keyed_products(spark, base_dir).agg(
+        F.count(F.lit(1)).alias("raw"),
+        F.count(F.when(is_clean(), 1)).alias("cleaned"),
+    )
+    keyed_rows = keyed.select(
+        F.explode(
+            F.array(*[F.struct(F.lit(name).alias("stage"), F.col(name).alias("n_rows")) for name in ["raw", "cleaned"]])
+        ).alias("s")
+    ).select("s.*")
+    return food_rows.unionByName(keyed_rows)
