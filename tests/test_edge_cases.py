@@ -7,7 +7,6 @@ import math
 
 import pytest
 from pyspark.errors import PySparkException
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clustermart.operators.clean import clean, drop_incomplete, filter_ranges, rejected
