@@ -142,13 +142,13 @@ def whitespace_code_variants(spark: SparkSession, base_dir: str) -> DataFrame:
         .groupBy("code")
         .agg(F.count(F.lit(1)).alias("n_rows"))
         .withColumn("stripped", strip_whitespace(F.col("code")))
+        .where(F.col("stripped") != F.lit(""))
     )
-    # The window groups the distinct codes sharing one stripped form: a handful each.
+    # The window groups the distinct codes sharing one non-empty stripped form:
+    # the clean code and its few white-space variants.
     same_form = Window.partitionBy("stripped")
     flagged = counts.withColumn("stripped_exists", F.max(F.col("code") == F.col("stripped")).over(same_form))
-    return flagged.where((F.col("code") != F.col("stripped")) & (F.col("stripped") != F.lit(""))).select(
-        "code", "stripped", "n_rows", "stripped_exists"
-    )
+    return flagged.where(F.col("code") != F.col("stripped")).select("code", "stripped", "n_rows", "stripped_exists")
 
 
 def duplicate_code_report(spark: SparkSession, base_dir: str) -> DataFrame:
