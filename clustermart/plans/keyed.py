@@ -114,6 +114,13 @@ WHERE abs(energy_kcal - estimated_kcal) > {ENERGY_ABSOLUTE_TOLERANCE}
 """
 
 
+# Clean rows whose sugars exceed their carbohydrates (sugars are part of them).
+SUGARS_ABOVE_CARBOHYDRATES_SQL = f"""
+SELECT code, carbohydrates, sugars, sugars - carbohydrates AS excess
+FROM keyed_products WHERE {_CLEAN_SQL} AND sugars > carbohydrates
+"""
+
+
 def clean_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """The keyed rows that pass the range test."""
     return filter_ranges(keyed_products(spark, base_dir))
@@ -218,3 +225,13 @@ def energy_consistency_report(spark: SparkSession, base_dir: str) -> DataFrame:
         difference.alias("difference"),
         F.when(larger == 0, F.lit(0.0)).otherwise(difference / larger).alias("relative_difference"),
     )
+
+
+def sugars_above_carbohydrates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Clean products whose sugars exceed their carbohydrates.
+
+    Sugars are a part of carbohydrates, so such rows hold a data error that the
+    cleaning keeps, because it checks each feature against its range only.
+    """
+    rows = clean_rows(spark, base_dir).where(F.col("sugars") > F.col("carbohydrates"))
+    return rows.select("code", "carbohydrates", "sugars", (F.col("sugars") - F.col("carbohydrates")).alias("excess"))
