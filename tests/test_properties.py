@@ -104,3 +104,43 @@ def test_upserts_match_a_dictionary(spark, batches):
         upsert_keyed_table(spark, root, spark.createDataFrame(list(batch.items()), schema))
         model.update(batch)
     assert {r.code: r.fat for r in scan_keyed_table(spark, root).collect()} == model
+
+
+def _value_order(v):
+    """NULL before all numbers, NaN after them."""
+    if v is None:
+        return (0, 0.0)
+    if math.isnan(v):
+        return (2, 0.0)
+    return (1, v)
+
+
+event = st.tuples(
+    st.integers(1, 3),
+    st.sampled_from(["click", "view", "error", "Click", "view "]),
+    st.one_of(st.none(), st.sampled_from([1.0, -2.0, 3.5, float("nan")])),
+    st.integers(0, 4),
+)
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=st.lists(event, max_size=14), parts=st.integers(1, 3))
+def test_first_value_pivot_matches_the_rule(spark, rows, parts):
+    from clustermart.operators.reshape import pivot_first
+
+    types = ["click", "view", "error"]
+    df = spark.createDataFrame(rows, "user_id long, event_type string, value double, event_id long").repartition(parts)
+    got = {r.user_id: r for r in pivot_first(df, "user_id", "event_type", "value", types, "event_id").collect()}
+    want: dict[int, dict[str, tuple]] = {}
+    for user, kind, value, eid in rows:
+        if kind not in types:
+            continue
+        cell = want.setdefault(user, {})
+        key = (eid, _value_order(value))
+        if kind not in cell or key < cell[kind][0]:
+            cell[kind] = (key, value)
+    assert set(got) == set(want)
+    for user, cells in want.items():
+        for kind in types:
+            expected = cells[kind][1] if kind in cells else None
+            assert _same(got[user][kind], expected)
