@@ -185,3 +185,11 @@ def test_best_model_predictions_are_nearest_cluster_means(spark, sf_mid):
     means = np.array([z[labels == j].mean(0) for j in ids])
     nearest = ids[((z[:, None, :] - means[None, :, :]) ** 2).sum(2).argmin(1)]
     assert (nearest != labels).sum() <= 0.001 * len(labels)
+
+
+def test_training_is_repeatable_and_scoring_agrees(spark, sf_small):
+    first = {r.code: r.prediction for r in stages.train_best_model(spark, sf_small).collect()}
+    second = {r.code: r.prediction for r in stages.train_best_model(spark, sf_small).collect()}
+    scored = {r.code: r.prediction for r in stages.score_products_with_model(spark, sf_small).collect()}
+    assert first == second
+    assert all(scored[code] == p for code, p in first.items())
