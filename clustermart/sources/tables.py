@@ -1,14 +1,16 @@
-"""Parquet datasets and keyed tables on a shared file system.
-
-A keyed table holds one row per key and is written as a sequence of complete
-versions. Each version is a Parquet folder of its own; a small JSON log in
-``<root>/_log`` records, per commit, the version number, its data folder and
-the markers (export dates, batch ids, stream epochs) that the commit applied.
-Readers use the highest logged version, so the previous version stays
-readable until the new one is complete, and a job stopped half way leaves the
-table as it was. This assumes one writer per table at a time. The format is
-Parquet by default; any Spark data source can be passed instead, such as a
-Cassandra connector where one is installed.
+"""Parquet datasets, versioned datasets and keyed tables on a shared file system.
+
+A versioned dataset (the model input, predictions, metrics, a saved model, or
+a keyed table with one row per key) is written as a sequence of complete
+versions. Each version is a folder of its own; a small JSON log in
+``<root>/_log`` records, per commit, the version number, its data folder, its
+format and the markers (export times, batch ids, stream epochs) that the
+commit applied. Readers use the highest logged version, so the previous
+version stays readable until the new one is complete, a job stopped half way
+leaves the dataset as it was, and nothing is ever deleted. This assumes one
+writer per dataset at a time. The format is Parquet by default; any Spark data
+source can be passed instead, such as a Cassandra connector where one is
+installed.
 """
 
 from __future__ import annotations
