@@ -1,9 +1,11 @@
-"""Command line: run one stage, or all four, on a cluster.
+"""Command line: run one stage, or all four.
 
-    spark-submit --py-files clustermart.zip -m clustermart <stage> --source PATH --work-dir PATH
+    python -m clustermart <stage> --source PATH --work-dir PATH
+    spark-submit --py-files clustermart.zip clustermart/__main__.py <stage> --work-dir PATH
 
 ``<stage>`` is ``ingest``, ``prepare``, ``train``, ``publish`` or ``all``. Every
-stage reads what the previous one wrote under ``--work-dir``.
+stage reads what the previous one wrote under ``--work-dir``, a folder on a file
+system the whole cluster shares.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ from clustermart.spec import MAX_ITER, MAX_K, MIN_K, ROW_CAP, SEED, TOLERANCE, P
 
 
 def parse(argv: list[str] | None = None) -> argparse.Namespace:
-    p = argparse.ArgumentParser(prog="clustermart", description=__doc__.splitlines()[0])
+    p = argparse.ArgumentParser(prog="clustermart", description="Run one stage of the clustering pipeline, or all four.")
     p.add_argument("stage", choices=["ingest", "prepare", "train", "publish", "all"])
     p.add_argument("--source", help="nested product records (Parquet), for ingest")
     p.add_argument("--work-dir", required=True, help="shared folder for tables, model and outputs")
