@@ -20,6 +20,7 @@ from clustermart.spec import MAX_ITER, MAX_K, MIN_K, ROW_CAP, SEED, TOLERANCE, P
 
 
 def parse(argv: list[str] | None = None) -> argparse.Namespace:
+    """Parse the stage and its settings."""
     p = argparse.ArgumentParser(prog="clustermart", description="Run one stage of the clustering pipeline, or all four.")
     p.add_argument("stage", choices=["ingest", "prepare", "train", "publish", "all"])
     p.add_argument("--source", help="nested product records (Parquet), for ingest")
@@ -34,6 +35,7 @@ def parse(argv: list[str] | None = None) -> argparse.Namespace:
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Run the chosen stage in a new Spark session and stop it afterwards."""
     args = parse(argv)
     logging.basicConfig(level=logging.INFO, format="%(asctime)s %(name)s %(message)s")
     config = PipelineConfig(

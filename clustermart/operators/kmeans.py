@@ -76,6 +76,8 @@ def silhouette(predictions: DataFrame, features_col: str = SCALED, prediction_co
 
 @dataclass
 class Candidate:
+    """One fitted k: its silhouette, its iteration count and the model."""
+
     k: int
     silhouette: float
     iterations: int
@@ -164,6 +166,7 @@ def load_model(spark: SparkSession, root: str) -> PipelineModel:
 
 
 def centres_of(model: KMeansModel) -> list[list[float]]:
+    """The fitted centres, in the model's cluster order, as plain lists."""
     return [list(map(float, c)) for c in model.clusterCenters()]
 
 

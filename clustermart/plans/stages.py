@@ -134,6 +134,8 @@ def prepare(
 
 @dataclass
 class TrainResult:
+    """The chosen k, every candidate, and where the model, metrics and predictions went."""
+
     best_k: int
     candidates: list[Candidate]
     model_path: str
