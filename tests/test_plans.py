@@ -57,3 +57,29 @@ def test_no_python_in_the_plan(spark, sf_small, query):
     plan = _plan(query(spark, sf_small))
     for node in ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas"):
         assert node not in plan
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        reshape.pivot_nutrients,
+        reshape.nutrient_name_profile,
+        reshape.conflicting_nutrient_entries,
+        reshape.products_without_wanted_nutrients,
+        revisions.latest_product_revision,
+        revisions.duplicate_code_report,
+        revisions.export_stage_counts,
+        revisions.stage_row_counts,
+        batches.batch_validation,
+    ],
+    ids=lambda q: q.__name__,
+)
+def test_every_shuffle_is_fed_by_a_partial_aggregate(spark, sf_small, query):
+    """Rows of a hot key are combined in each task before they are shuffled."""
+    df = query(spark, sf_small)
+    df.sparkSession.conf.set("spark.sql.maxMetadataStringLength", "10000")
+    lines = df._jdf.queryExecution().executedPlan().toString().split("\n")
+    for i, line in enumerate(lines):
+        if "Exchange hashpartitioning" in line:
+            below = next(x for x in lines[i + 1 :] if x.strip())
+            assert "Aggregate" in below and "partial_" in below or "functions=[]" in below, below
