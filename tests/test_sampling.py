@@ -42,3 +42,24 @@ def test_capped_sample_is_exact_and_stable(spark, sf_mid):
         assert len(rows) == cap and len({r.code for r in rows}) == cap
         picks.append(sorted(r.code for r in rows))
     assert picks[0] == picks[1] == picks[2]
+
+
+def test_prepare_above_the_cap_writes_exactly_the_cap(spark, sf_mid):
+    from clustermart.plans.common import keyed_products
+    from clustermart.plans.stages import prepare
+    from clustermart.session import run_dir
+    from clustermart.sources import read_current
+
+    raw = keyed_products(spark, sf_mid)
+    cap = 700
+    picks = []
+    for parts in (1, 5):
+        root = run_dir(spark, "prepare_cap")
+        counts = prepare(spark, None, root, row_cap=cap, seed=42, raw=raw.repartition(parts))
+        rows = read_current(spark, root)
+        assert counts["sampled"] == cap == rows.count()
+        assert counts["cleaned"] > cap
+        assert rows.select("code").distinct().count() == cap
+        assert rows.join(keyed.clean_rows(spark, sf_mid), ["code", *FEATURE_COLUMNS], "left_anti").count() == 0
+        picks.append(sorted(r.code for r in rows.collect()))
+    assert picks[0] == picks[1]
