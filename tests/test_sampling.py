@@ -63,3 +63,29 @@ def test_prepare_above_the_cap_writes_exactly_the_cap(spark, sf_mid):
         assert rows.join(keyed.clean_rows(spark, sf_mid), ["code", *FEATURE_COLUMNS], "left_anti").count() == 0
         picks.append(sorted(r.code for r in rows.collect()))
     assert picks[0] == picks[1]
+
+
+def test_ingest_above_the_cap_keeps_exactly_the_cap(spark, sf_mid):
+    from clustermart.plans.common import food_products
+    from clustermart.plans.reshape import newest_nutrient_rows
+    from clustermart.plans.stages import PRODUCT_TABLE_SCHEMA, ingest
+    from clustermart.session import run_dir
+    from clustermart.sources import scan_keyed_table
+
+    source = food_products(spark, sf_mid)
+    cap = 500
+    root = run_dir(spark, "ingest_cap")
+    counts = ingest(spark, source, root, row_cap=cap, seed=42)
+    table = scan_keyed_table(spark, root, PRODUCT_TABLE_SCHEMA)
+    assert counts["written"] == cap == table.count() == table.select("code").distinct().count()
+    wide = newest_nutrient_rows(source).select("code", *[F.col(c).alias(f"w_{c}") for c in FEATURE_COLUMNS])
+    joined = table.join(wide, "code")
+    assert joined.count() == cap
+    differs = F.lit(False)
+    for c in FEATURE_COLUMNS:
+        differs = differs | ~F.col(c).eqNullSafe(F.col(f"w_{c}"))
+    assert joined.where(differs).count() == 0
+    again = run_dir(spark, "ingest_cap")
+    ingest(spark, source.repartition(3), again, row_cap=cap, seed=42)
+    codes = sorted(r.code for r in table.collect())
+    assert codes == sorted(r.code for r in scan_keyed_table(spark, again).collect())
