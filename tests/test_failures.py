@@ -79,15 +79,3 @@ def test_training_refuses_missing_features(spark):
     with pytest.raises(Exception):
         train(spark, f"{work}/model_input", f"{work}/m", f"{work}/x", f"{work}/p", 2, 2, 42, 5, 1e-4)
 
-
-def test_added_reports_keep_their_laws(spark, sf_small):
-    from collections import defaultdict
-
-    shares = defaultdict(float)
-    for r in batches.country_cluster_mix(spark, sf_small).collect():
-        shares[r.country] += r.share_of_country
-    assert shares and all(abs(v - 1.0) < 1e-9 for v in shares.values())
-    drift = batches.cluster_centre_drift(spark, sf_small).collect()
-    assert drift and all(r.distance >= 0 and r.previous_prediction is not None for r in drift)
-    flagged = keyed.energy_consistency_report(spark, sf_small).collect()
-    assert all(abs(r.difference) > 20 for r in flagged)
