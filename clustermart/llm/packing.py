@@ -13,7 +13,9 @@ from __future__ import annotations
 
 import os
 import zlib
+from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain, islice
 
 import numpy as np
 import pandas as pd
@@ -30,8 +32,9 @@ SEQUENCE = 2048
 END_OF_DOCUMENT = 0
 #: Pieces packed together; a group leaves at most a few sequences half empty.
 GROUP_PIECES = 60_000
-#: Distinct words whose token ids a Python worker remembers.
-CACHE_WORDS = 400_000
+#: Distinct words whose token ids a Python worker remembers, and bytes of text tokenised together.
+CACHE_WORDS = 600_000
+STEP_CHARS = 2_000_000
 
 # Lower-cases A-Z and turns line breaks into spaces, as the tokenizer's own normalisation does.
 CHUNK_BYTES = bytes(b + 32 if 65 <= b <= 90 else 32 if b == 10 else b for b in range(256))
@@ -58,58 +61,67 @@ class ChunkTokenizer:
 
     def __init__(self, spec: str):
         self.tokenizer = Tokenizer.from_str(spec)
-        self.clear()
-
-    def clear(self) -> None:
         self.codes: dict[bytes, int] = {b"": 0}
-        self.starts = np.zeros(1 << 16, np.int64)
-        self.sizes = np.zeros(1 << 16, np.int64)
-        self.flat = np.zeros(1 << 18, np.uint32)
-        self.used = 0
-
-    def _add(self, chunk: bytes, ids) -> None:
-        code = len(self.codes)
-        if code == len(self.starts):
-            self.starts = np.concatenate([self.starts, np.zeros_like(self.starts)])
-            self.sizes = np.concatenate([self.sizes, np.zeros_like(self.sizes)])
-        while self.used + len(ids) > len(self.flat):
-            self.flat = np.concatenate([self.flat, np.zeros_like(self.flat)])
-        self.flat[self.used : self.used + len(ids)] = ids
-        self.starts[code], self.sizes[code] = self.used, len(ids)
-        self.used += len(ids)
-        self.codes[chunk] = code
-
-    def _ids(self, code: int) -> np.ndarray:
-        return self.flat[self.starts[code] : self.starts[code] + self.sizes[code]]
+        self.starts = np.zeros(1, np.int64)
+        self.sizes = np.zeros(1, np.int64)
+        self.flat = np.zeros(0, np.uint32)
+
+    def _trim(self) -> None:
+        """Forget the later half of the chunks; common words were met early and stay."""
+        keep = CACHE_WORDS // 2
+        self.codes = dict(islice(self.codes.items(), keep))
+        self.flat = self.flat[: self.starts[keep]]
+        self.starts, self.sizes = self.starts[:keep], self.sizes[:keep]
+
+    def _add(self, chunks: list[bytes], ids: list) -> None:
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids))
+        self.codes.update(zip(chunks, range(len(self.codes), len(self.codes) + len(chunks)), strict=True))
+        self.starts = np.concatenate([self.starts, len(self.flat) + np.cumsum(sizes) - sizes])
+        self.sizes = np.concatenate([self.sizes, sizes])
+        new = np.fromiter(chain.from_iterable(ids), np.uint32, sizes.sum())
+        self.flat = np.concatenate([self.flat, new])
+
+    def _ids(self, chunk: bytes) -> list[int]:
+        at = self.codes[chunk]
+        return self.flat[self.starts[at] : self.starts[at] + self.sizes[at]].tolist()
 
     def _learn(self, chunks: set[bytes]) -> None:
         """Remember new chunks; one that only adds a full stop or comma to a word reuses the word's ids."""
         ends = {x: x[-1:] for x in chunks if x[-1:] in (b".", b",") and x[-2:-1].isalnum()}
-        plain = {x[:-1] if x in ends else x for x in chunks} | set(ends.values())
-        todo = sorted(x for x in plain if x not in self.codes)
-        for chunk, found in zip(todo, self._encode([x.decode() for x in todo]), strict=True):
-            self._add(chunk, found.ids)
-        for chunk, end in ends.items():
-            if chunk not in self.codes:
-                self._add(chunk, np.concatenate([self._ids(self.codes[chunk[:-1]]), self._ids(self.codes[end])]))
+        todo = {x[:-1] if x in ends else x for x in chunks} | set(ends.values())
+        todo = [x for x in todo if x not in self.codes]
+        self._add(todo, [x.ids for x in self._encode([x.decode() for x in todo])])
+        ended = [x for x in ends if x not in self.codes]
+        self._add(ended, [self._ids(x[:-1]) + self._ids(ends[x]) for x in ended])
 
     def _encode(self, texts: list[str]) -> list:
         return self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
 
-    def encode(self, data: bytes) -> np.ndarray:
-        if b"<|" in data:
-            return np.array(self._encode([data.decode()])[0].ids, np.uint32)
+    def encode(self, texts: list[bytes]) -> Iterator[np.ndarray]:
+        """The token ids of each text; new words are looked up together for every ``STEP_CHARS`` of text."""
+        step: list[bytes] = []
+        size = 0
+        for text in texts:
+            step.append(text)
+            size += len(text)
+            if size >= STEP_CHARS:
+                yield from self._encode_step(step)
+                step, size = [], 0
+        yield from self._encode_step(step)
+
+    def _encode_step(self, texts: list[bytes]) -> Iterator[np.ndarray]:
         if len(self.codes) > CACHE_WORDS:
-            self.clear()
-        chunks = data.translate(CHUNK_BYTES).split(b" ")
-        codes = list(map(self.codes.get, chunks))
-        if None in codes:
-            self._learn({x for x, c in zip(chunks, codes, strict=True) if c is None})
-            codes = list(map(self.codes.get, chunks))
-        at = np.array(codes, np.int64)
-        sizes = self.sizes[at]
-        ends = np.cumsum(sizes)
-        return self.flat[np.repeat(self.starts[at] - ends + sizes, sizes) + np.arange(ends[-1])]
+            self._trim()
+        split = [None if b"<|" in x else x.translate(CHUNK_BYTES).split(b" ") for x in texts]
+        self._learn(set().union(*(x for x in split if x)) - self.codes.keys())
+        for text, chunks in zip(texts, split, strict=True):
+            if chunks is None:
+                yield np.array(self._encode([text.decode()])[0].ids, np.uint32)
+                continue
+            at = np.fromiter(map(self.codes.__getitem__, chunks), np.int64, len(chunks))
+            sizes = self.sizes[at]
+            ends = np.cumsum(sizes)
+            yield self.flat[np.repeat(self.starts[at] - ends + sizes, sizes) + np.arange(ends[-1])]
 
 
 @lru_cache(maxsize=1)
@@ -133,8 +145,8 @@ def tokenized_pieces(
     def pieces(texts: pa.Array) -> pa.Array:
         tokenizer = _tokenizer(spec.value)
         out = []
-        for data in as_bytes(texts):
-            ids = np.append(tokenizer.encode(data or b""), END_OF_DOCUMENT).astype("<u4")
+        for ids in tokenizer.encode([x or b"" for x in as_bytes(texts)]):
+            ids = np.append(ids, END_OF_DOCUMENT).astype("<u4")
             parts = [ids[i : i + length] for i in range(0, len(ids), length)]
             out.append(
                 [
