@@ -16,7 +16,7 @@ import logging
 from pyspark.sql import SparkSession
 
 from clustermart.plans.stages import ingest, prepare, publish_predictions, run_pipeline, train
-from clustermart.spec import MAX_ITER, MAX_K, MIN_K, ROW_CAP, SEED, TOLERANCE, PipelineConfig
+from clustermart.spec import MAX_ITER, MAX_K, MIN_K, SEED, TOLERANCE, PipelineConfig
 
 
 def parse(argv: list[str] | None = None) -> argparse.Namespace:
@@ -25,7 +25,7 @@ def parse(argv: list[str] | None = None) -> argparse.Namespace:
     p.add_argument("stage", choices=["ingest", "prepare", "train", "publish", "all"])
     p.add_argument("--source", help="nested product records (Parquet), for ingest")
     p.add_argument("--work-dir", required=True, help="shared folder for tables, model and outputs")
-    p.add_argument("--row-cap", type=int, default=ROW_CAP, help="0 for no cap")
+    p.add_argument("--row-cap", type=int, help="products to ingest and train on, at most; all by default")
     p.add_argument("--seed", type=int, default=SEED)
     p.add_argument("--min-k", type=int, default=MIN_K)
     p.add_argument("--max-k", type=int, default=MAX_K)
@@ -41,7 +41,7 @@ def main(argv: list[str] | None = None) -> None:
     config = PipelineConfig(
         source_path=args.source or "",
         work_dir=args.work_dir.rstrip("/"),
-        row_cap=args.row_cap or None,
+        row_cap=args.row_cap,
         seed=args.seed,
         min_k=args.min_k,
         max_k=args.max_k,

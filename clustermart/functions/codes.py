@@ -31,5 +31,5 @@ def code_reason(code: Column) -> Column:
 
 def strip_whitespace(value: Column) -> Column:
     """Remove leading and trailing spaces, tabs and non-breaking spaces."""
-    pattern = f"^{_WHITESPACE_CLASS}+|{_WHITESPACE_CLASS}+$"
+    pattern = f"^{_WHITESPACE_CLASS}+|{_WHITESPACE_CLASS}+\\z"
     return F.regexp_replace(value, pattern, "")

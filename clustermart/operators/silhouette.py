@@ -1,8 +1,8 @@
 """Mean silhouette under squared Euclidean distance, in O(rows x clusters).
 
 For a point x and a cluster C with n members, the mean squared distance from
-x to C's members is ``|x|^2 - 2 x . mean(C) + mean(|y|^2)``. Per-cluster
-counts, sums and sums of squares are one aggregation with one row per
+x to C's members is ``|x - mean(C)|^2`` plus C's variance. Per-cluster
+counts, means and variances are one aggregation with one row per
 cluster; they come back to the driver and enter the per-row formula as
 literals, so no pair of rows is ever formed.
 
@@ -26,12 +26,12 @@ DEFAULT_MAX_CLUSTERS = 10_000
 
 @dataclass(frozen=True)
 class ClusterStats:
-    """Size, mean vector and mean squared norm of one cluster."""
+    """Size, mean vector and variance (mean squared distance from the mean) of one cluster."""
 
     label: object
     n: int
     mean: tuple[float, ...]
-    mean_sq: float
+    variance: float
 
 
 def cluster_stats(
@@ -41,15 +41,12 @@ def cluster_stats(
     max_clusters: int = DEFAULT_MAX_CLUSTERS,
 ) -> list[ClusterStats]:
     """Per-cluster statistics; fails when there are more than ``max_clusters`` clusters."""
-    norm = None
-    for x in coords:
-        norm = x * x if norm is None else norm + x * x
     rows = (
         df.groupBy(label_col)
         .agg(
             F.count(F.lit(1)).alias("_n"),
-            F.sum(norm).alias("_q"),
-            *[F.sum(x).alias(f"_s{i}") for i, x in enumerate(coords)],
+            *[F.avg(x).alias(f"_m{i}") for i, x in enumerate(coords)],
+            *[F.var_pop(x).alias(f"_v{i}") for i, x in enumerate(coords)],
         )
         .limit(max_clusters + 1)
         .collect()
@@ -59,9 +56,8 @@ def cluster_stats(
     out = []
     for r in rows:
         n = int(r["_n"])
-        out.append(
-            ClusterStats(r[label_col], n, tuple(r[f"_s{i}"] / n for i in range(len(coords))), r["_q"] / n)
-        )
+        mean = tuple(r[f"_m{i}"] for i in range(len(coords)))
+        out.append(ClusterStats(r[label_col], n, mean, sum(r[f"_v{i}"] for i in range(len(coords)))))
     return sorted(out, key=lambda s: s.label)
 
 
@@ -75,9 +71,8 @@ def add_silhouette(
     """Add each row's silhouette value ``out`` given the clusters' statistics.
 
     ``coords`` are SQL expressions of the point's coordinates (column names or
-    element accesses). The squared norm, the distance to each cluster, then
-    ``a`` and ``b`` are separate projections, so the expressions grow with
-    clusters plus dimensions rather than with their product.
+    element accesses). Squared distances no larger than the rounding of a
+    cluster's mean count as 0.
     """
     if len(stats) < 2:
         raise ValueError("the silhouette needs at least two clusters")
@@ -88,12 +83,13 @@ def add_silhouette(
     def lit(value) -> str:
         return sql_double(value) if isinstance(value, float) else repr(int(value))
 
-    with_norm = df.withColumn(f"{tmp}_x2", F.expr(" + ".join(f"{x} * {x}" for x in xs)))
     dists = []
     for i, st in enumerate(stats):
-        dot = " + ".join(f"{x} * {sql_double(m)}" for x, m in zip(xs, st.mean))
-        dists.append(F.expr(f"`{tmp}_x2` - 2.0D * ({dot}) + {sql_double(st.mean_sq)}").alias(f"{tmp}_d{i}"))
-    with_d = with_norm.select("*", *dists)
+        gaps = " + ".join(f"power({x} - {sql_double(m)}, 2)" for x, m in zip(xs, st.mean))
+        rounding = sql_double(1e-28 * sum(m * m for m in st.mean))
+        distance = f"{gaps} + {sql_double(st.variance)}"
+        dists.append(F.expr(f"CASE WHEN {distance} > {rounding} THEN {distance} ELSE 0D END").alias(f"{tmp}_d{i}"))
+    with_d = df.select("*", *dists)
     own_a = " ".join(
         f"WHEN {lab} = {lit(st.label)} THEN `{tmp}_d{i}` * {st.n}D / {max(st.n - 1, 1)}D" for i, st in enumerate(stats)
     )

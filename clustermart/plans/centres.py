@@ -270,5 +270,6 @@ def _stats_per_k(labelled: DataFrame, ks: list[int]):
     out: dict[int, list] = {k: [] for k in ks}
     for r in rows:
         n = int(r["n"])
-        out[r["k"]].append(ClusterStats(r["label"], n, tuple(r[f"s{i}"] / n for i in range(len(Z))), r["q"] / n))
+        mean = tuple(r[f"s{i}"] / n for i in range(len(Z)))
+        out[r["k"]].append(ClusterStats(r["label"], n, mean, max(r["q"] / n - sum(m * m for m in mean), 0.0)))
     return {k: sorted(v, key=lambda s: s.label) for k, v in out.items()}

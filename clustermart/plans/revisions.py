@@ -99,7 +99,8 @@ UNION ALL SELECT 'cleaned', count(*) FROM keyed_products
 def _n_wanted(array_col: str = "nutriments") -> F.Column:
     """Non-NULL elements whose name is one of the clustering nutrients."""
     names = F.col(array_col).getField("name")
-    return F.coalesce(F.size(F.filter(names, lambda n: n.isin(list(WANTED_NAMES)))), F.lit(0))
+    wanted = F.size(F.filter(names, lambda n: n.isin(list(WANTED_NAMES))))
+    return F.when(names.isNull(), F.lit(0)).otherwise(wanted)
 
 
 def _n_elements(array_col: str = "nutriments") -> F.Column:

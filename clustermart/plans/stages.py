@@ -68,7 +68,7 @@ def ingest(
     spark: SparkSession,
     source: DataFrame,
     table_root: str,
-    row_cap: int | None = ROW_CAP,
+    row_cap: int | None = None,
     seed: int = SEED,
 ) -> dict[str, int]:
     """Reshape nested records into wide rows and upsert them into the keyed product table.
@@ -94,7 +94,7 @@ def ingest(
 
 
 def model_input(
-    raw: DataFrame, row_cap: int | None = ROW_CAP, seed: int = SEED
+    raw: DataFrame, row_cap: int | None = None, seed: int = SEED
 ) -> tuple[DataFrame, dict[str, int], DataFrame]:
     """Clean a keyed table and cap it by seeded sampling.
 
@@ -111,7 +111,7 @@ def prepare(
     spark: SparkSession,
     table_root: str | None,
     model_input_path: str,
-    row_cap: int | None = ROW_CAP,
+    row_cap: int | None = None,
     seed: int = SEED,
     raw: DataFrame | None = None,
 ) -> dict[str, int]:
@@ -188,9 +188,8 @@ def publish_predictions(spark: SparkSession, predictions_path: str, table_root:
     """Upsert a predictions dataset into the keyed cluster table; returns the rows read."""
     predictions = read_current(spark, predictions_path).select(*CLUSTER_TABLE_SCHEMA.fieldNames())
     create_keyed_table(spark, table_root, CLUSTER_TABLE_SCHEMA)
-    incoming = predictions.dropDuplicates(["code"])
-    counted, obs = _count_rows(incoming, "publish_read")
-    upsert_keyed_table(spark, table_root, counted, note="publish")
+    counted, obs = _count_rows(predictions, "publish_read")
+    upsert_keyed_table(spark, table_root, counted.dropDuplicates(["code"]), note="publish")
     counts = {"predictions": int(obs.get["rows"])}
     log.info("publish: %s", counts)
     return counts
@@ -247,20 +246,20 @@ def run_pipeline(spark: SparkSession, config: PipelineConfig) -> DataFrame:
 def ingest_products(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ingest all product records into an empty keyed product table and return its rows."""
     root = run_dir(spark, "product_raw")
-    ingest(spark, food_products(spark, base_dir), root)
+    ingest(spark, food_products(spark, base_dir), root, row_cap=ROW_CAP)
     return scan_keyed_table(spark, root, PRODUCT_TABLE_SCHEMA)
 
 
 def prepare_model_input(spark: SparkSession, base_dir: str) -> DataFrame:
     """Clean and cap the keyed product table into a fresh model-input dataset and return it."""
     path = run_dir(spark, "model_input")
-    prepare(spark, None, path, raw=keyed_products(spark, base_dir))
+    prepare(spark, None, path, row_cap=ROW_CAP, raw=keyed_products(spark, base_dir))
     return read_current(spark, path)
 
 
-def _trained(spark: SparkSession, base_dir: str) -> TrainResult:
+def _trained(spark: SparkSession, base_dir: str, row_cap: int | None = None) -> TrainResult:
     work = run_dir(spark, "training")
-    prepare(spark, None, f"{work}/model_input", raw=keyed_products(spark, base_dir))
+    prepare(spark, None, f"{work}/model_input", row_cap=row_cap, raw=keyed_products(spark, base_dir))
     return train(
         spark, f"{work}/model_input", f"{work}/model", f"{work}/metrics", f"{work}/model_output"
     )
@@ -268,13 +267,13 @@ def _trained(spark: SparkSession, base_dir: str) -> TrainResult:
 
 def train_best_model(spark: SparkSession, base_dir: str) -> DataFrame:
     """Prepare the model input, train for k = 2..8, and return the written predictions."""
-    result = _trained(spark, base_dir)
+    result = _trained(spark, base_dir, ROW_CAP)
     return read_current(spark, result.predictions_path)
 
 
 def score_products_with_model(spark: SparkSession, base_dir: str) -> DataFrame:
     """Reload the saved best model and assign every clean keyed product to a cluster."""
-    result = _trained(spark, base_dir)
+    result = _trained(spark, base_dir, ROW_CAP)
     model = load_model(spark, result.model_path)
     rows = filter_ranges(keyed_products(spark, base_dir)).select("code", *FEATURE_COLUMNS)
     return project_predictions(model.transform(rows), "code", FEATURE_COLUMNS)
@@ -352,7 +351,6 @@ def create_product_tables(spark: SparkSession, base_dir: str) -> DataFrame:
     work = run_dir(spark, "tables")
     products, clusters = f"{work}/product_raw", f"{work}/product_clusters"
     adopt_dataset(spark, products, table_path(base_dir, "keyed_products"), note="existing product table")
-    for _ in range(2):
-        create_keyed_table(spark, products, PRODUCT_TABLE_SCHEMA)
-        create_keyed_table(spark, clusters, CLUSTER_TABLE_SCHEMA)
+    create_keyed_table(spark, products, PRODUCT_TABLE_SCHEMA)
+    create_keyed_table(spark, clusters, CLUSTER_TABLE_SCHEMA)
     return scan_keyed_table(spark, products, PRODUCT_TABLE_SCHEMA)

@@ -145,8 +145,10 @@ def write_metrics(spark: SparkSession, root: str, metrics: DataFrame) -> int:
 
 
 def current_path(spark: SparkSession, root: str) -> tuple[str, str]:
-    """The data folder and format of the current version."""
+    """The data folder and format of the current version; a folder without versions is read as plain Parquet."""
     current = _current(spark, root)
+    if current is None and path_exists(spark, root):
+        return root, "parquet"
     if current is None:
         raise FileNotFoundError(f"no versioned dataset at {root}")
     return current.data, current.format or "parquet"

@@ -32,7 +32,7 @@ FEATURE_COLUMNS: tuple[str, ...] = tuple(f.column for f in FEATURES)
 WANTED_NAMES: tuple[str, ...] = tuple(f.source_name for f in FEATURES)
 KEY = "code"
 
-# Job defaults.
+# Job defaults. Nothing is capped unless a job asks for it; this is the size of a capped model input.
 ROW_CAP = 100_000
 SEED = 42
 MIN_K = 2
@@ -48,7 +48,7 @@ class PipelineConfig:
 
     source_path: str
     work_dir: str
-    row_cap: int | None = ROW_CAP
+    row_cap: int | None = None
     seed: int = SEED
     min_k: int = MIN_K
     max_k: int = MAX_K
