@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -23,9 +24,17 @@ def words_of(data: bytes | None) -> list[bytes]:
     return data.translate(WORD_BYTES).split() if data else []
 
 
-def as_bytes(texts: pa.Array) -> list[bytes | None]:
-    """A string column as UTF-8 bytes, without decoding it."""
-    return texts.cast(pa.large_binary()).to_pylist()
+def as_bytes(texts: pa.Array, step: int = 256) -> Iterator[bytes | None]:
+    """A string column as UTF-8 bytes, without decoding it; few rows at a time leave Arrow's memory."""
+    for low in range(0, len(texts), step):
+        yield from texts.slice(low, step).cast(pa.large_binary()).to_pylist()
+
+
+def rows_of(batches: Iterable[pa.RecordBatch], step: int = 256) -> Iterator[dict]:
+    """The rows of Arrow batches, few at a time."""
+    for batch in batches:
+        for low in range(0, batch.num_rows, step):
+            yield from batch.slice(low, step).to_pylist()
 
 
 def fresh_name(df: DataFrame, base: str) -> str:

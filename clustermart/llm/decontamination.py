@@ -10,11 +10,12 @@ verified against the window's words.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable
 from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -36,6 +37,7 @@ LEAKS = T.StructType(
         T.StructField("n_hit", T.LongType()),
         T.StructField("items", T.ArrayType(T.StringType())),
         T.StructField("spans", SPANS),
+        T.StructField("cut", T.StringType()),
     ]
 )
 ARROW_LEAKS = pa.struct(
@@ -44,6 +46,7 @@ ARROW_LEAKS = pa.struct(
         ("n_hit", pa.int64()),
         ("items", pa.list_(pa.string())),
         ("spans", pa.list_(pa.struct([("first", pa.int64()), ("end", pa.int64())]))),
+        ("cut", pa.string()),
     ]
 )
 
@@ -99,10 +102,11 @@ def _merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return out
 
 
-def _scan(windows: WindowSet, texts: list[bytes | None], before: list[dict] | None) -> list[dict]:
+def _scan(windows: WindowSet, texts: Iterable[bytes | None], before: list[dict] | None, cut: bool) -> list[dict]:
     results: list[dict] = []
     words: list[bytes] = []
     starts: list[int] = []
+    held: list[bytes | None] = []
 
     def flush() -> None:
         hits: list[list] = [[] for _ in starts]
@@ -111,7 +115,7 @@ def _scan(windows: WindowSet, texts: list[bytes | None], before: list[dict] | No
             k = int(np.searchsorted(bounds, first, "right")) - 1
             hits[k].append((first - starts[k], end - starts[k], items))
         ends = [*starts[1:], len(words)]
-        for start, end, own in zip(starts, ends, hits, strict=True):
+        for text, start, end, own in zip(held, starts, ends, hits, strict=True):
             old = before[len(results)] if before else {"items": [], "spans": []}
             spans = _merged([(a, b) for a, b, _ in own] + [(s["first"], s["end"]) for s in old["spans"]])
             items = set(old["items"]).union(*(x for _, _, x in own)) - {None}
@@ -121,13 +125,16 @@ def _scan(windows: WindowSet, texts: list[bytes | None], before: list[dict] | No
                     "n_hit": sum(b - a for a, b in spans),
                     "items": sorted(items),
                     "spans": [{"first": a, "end": b} for a, b in spans],
+                    "cut": _cut(text, spans).decode() if cut and spans else None,
                 }
             )
         words.clear()
         starts.clear()
+        held.clear()
 
     for text in texts:
         starts.append(len(words))
+        held.append(text if cut else None)
         words += words_of(text)
         words.append(b"")  # no window reaches over it into the next document
         if len(words) >= STEP_WORDS:
@@ -148,43 +155,45 @@ def _blocks(benchmark: DataFrame, item_col: str, text_col: str) -> list[DataFram
 
 
 def with_leaks(
-    documents: DataFrame, benchmark: DataFrame, name: str, text_col: str = "text", item_col: str = "item_id"
+    documents: DataFrame,
+    benchmark: DataFrame,
+    name: str,
+    text_col: str = "text",
+    item_col: str = "item_id",
+    cut: bool = False,
 ) -> DataFrame:
     """``documents`` plus a struct column ``name`` that says where benchmark windows occur.
 
     The struct holds the document's word count, the words inside any
     occurrence, the items with an occurring window (ids as sorted strings) and
-    the merged word spans. A benchmark text of fewer than ten words is one
+    the merged word spans; with ``cut`` also the text without them, where there
+    are any. A benchmark text of fewer than ten words is one
     window; one without words matches nothing. A missing document text has no
     words. Items with a NULL id still mark words, but are not listed. An empty
     benchmark finds nothing.
     """
     context = documents.sparkSession.sparkContext
+    blocks = _blocks(benchmark, item_col, text_col)
     out = documents
-    for k, block in enumerate(_blocks(benchmark, item_col, text_col)):
+    for k, block in enumerate(blocks):
         items = [(r.item, r.text.encode()) for r in block.distinct().toLocalIterator()]
-        shared = context.broadcast(items)
-
-        def scan(texts: pa.Array, before: pa.Array | None = None, shared=shared) -> pa.Array:
-            windows = _window_set(shared)
-            found = _scan(windows, as_bytes(texts), before.to_pylist() if before is not None else None)
-            return pa.array(found, ARROW_LEAKS)
+        first, more = _scanners(context.broadcast(items), cut and k == len(blocks) - 1)
+        out = out.withColumn(name, more(F.col(text_col), F.col(name)) if k else first(F.col(text_col)))
+    return out
 
-        if k == 0:
 
-            @F.arrow_udf(LEAKS)
-            def leaks(texts: pa.Array) -> pa.Array:
-                return scan(texts)
+def _scanners(shared, cut: bool):
+    """Column functions that scan texts for one block's windows: the first block's, and one that adds to what is found."""
 
-            out = out.withColumn(name, leaks(F.col(text_col)))
-        else:
+    @F.arrow_udf(LEAKS)
+    def first(texts: pa.Array) -> pa.Array:
+        return pa.array(_scan(_window_set(shared), as_bytes(texts), None, cut), ARROW_LEAKS)
 
-            @F.arrow_udf(LEAKS)
-            def more_leaks(texts: pa.Array, before: pa.Array) -> pa.Array:
-                return scan(texts, before)
+    @F.arrow_udf(LEAKS)
+    def more(texts: pa.Array, before: pa.Array) -> pa.Array:
+        return pa.array(_scan(_window_set(shared), as_bytes(texts), before.to_pylist(), cut), ARROW_LEAKS)
 
-            out = out.withColumn(name, more_leaks(F.col(text_col), F.col(name)))
-    return out
+    return first, more
 
 
 _BUILT: dict[int, WindowSet] = {}
@@ -199,35 +208,25 @@ def _window_set(shared) -> WindowSet:
     return _BUILT[key]
 
 
-def _cut(data: bytes, spans: list[dict]) -> bytes:
+def _cut(data: bytes, spans: list[tuple[int, int]]) -> bytes:
+    """The text without the words of the spans and what stands between them."""
     places = [m.span() for m in re.finditer(rb"[^ ]+", data.translate(WORD_BYTES))]
     kept, at = [], 0
-    for s in spans:
-        kept.append(data[at : places[s["first"]][0]])
-        at = places[s["end"] - 1][1]
+    for first, end in spans:
+        kept.append(data[at : places[first][0]])
+        at = places[end - 1][1]
     return b"".join([*kept, data[at:]])
 
 
-@F.arrow_udf(T.StringType())
-def _without_spans(texts: pa.Array, spans: pa.Array) -> pa.Array:
-    pairs = zip(as_bytes(texts), spans.to_pylist(), strict=True)
-    return pa.array([_cut(t, s).decode() if t and s else t and t.decode() for t, s in pairs], pa.string())
-
-
-def without_spans(text: Column, leaks: Column) -> Column:
-    """The text without the words of its benchmark spans and what stands between them."""
-    return F.when(F.size(leaks["spans"]) > 0, _without_spans(text, leaks["spans"])).otherwise(text)
-
-
 def remove_leaks(documents: DataFrame, benchmark: DataFrame, text_col: str = "text") -> DataFrame:
     """Documents with benchmark passages cut out; those made mostly of benchmark text are dropped.
 
     Columns stay as they are; ``n_chars``, where present, follows the new text.
     """
     name = fresh_name(documents, "leaks")
-    found = with_leaks(documents, benchmark, name, text_col)
+    found = with_leaks(documents, benchmark, name, text_col, cut=True)
     kept = found.filter(F.col(f"{name}.n_hit") <= DROP_SHARE * F.col(f"{name}.n_words"))
-    kept = kept.withColumn(text_col, without_spans(F.col(text_col), F.col(name)))
+    kept = kept.withColumn(text_col, F.coalesce(F.col(f"{name}.cut"), F.col(text_col)))
     if "n_chars" in documents.columns:
         changed = F.size(F.col(f"{name}.spans")) > 0
         kind = documents.schema["n_chars"].dataType

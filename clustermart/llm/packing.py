@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import os
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import chain, islice
 
@@ -33,8 +33,8 @@ END_OF_DOCUMENT = 0
 #: Pieces packed together; a group leaves at most a few sequences half empty.
 GROUP_PIECES = 60_000
 #: Distinct words whose token ids a Python worker remembers, and bytes of text tokenised together.
-CACHE_WORDS = 600_000
-STEP_CHARS = 2_000_000
+CACHE_WORDS = 200_000
+STEP_CHARS = 400_000
 
 # Lower-cases A-Z and turns line breaks into spaces, as the tokenizer's own normalisation does.
 CHUNK_BYTES = bytes(b + 32 if 65 <= b <= 90 else 32 if b == 10 else b for b in range(256))
@@ -97,7 +97,7 @@ class ChunkTokenizer:
     def _encode(self, texts: list[str]) -> list:
         return self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
 
-    def encode(self, texts: list[bytes]) -> Iterator[np.ndarray]:
+    def encode(self, texts: Iterable[bytes]) -> Iterator[np.ndarray]:
         """The token ids of each text; new words are looked up together for every ``STEP_CHARS`` of text."""
         step: list[bytes] = []
         size = 0
@@ -145,7 +145,7 @@ def tokenized_pieces(
     def pieces(texts: pa.Array) -> pa.Array:
         tokenizer = _tokenizer(spec.value)
         out = []
-        for ids in tokenizer.encode([x or b"" for x in as_bytes(texts)]):
+        for ids in tokenizer.encode(x or b"" for x in as_bytes(texts)):
             ids = np.append(ids, END_OF_DOCUMENT).astype("<u4")
             parts = [ids[i : i + length] for i in range(0, len(ids), length)]
             out.append(

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from clustermart.llm.common import stored
+from clustermart.llm.common import rows_of, stored
 from clustermart.session import table_path
 
 #: Pages whose suffix array is built at once; hosts with more pages are split.
@@ -188,8 +188,7 @@ def main_texts(pages: list[tuple[list[str], list[int]]]) -> list[str]:
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The main text of pages that arrive sorted by host and shard."""
-    rows = (r for batch in batches for r in batch.to_pylist())
-    for _, group in groupby(rows, key=lambda r: (r["host"], r["shard"])):
+    for _, group in groupby(rows_of(batches), key=lambda r: (r["host"], r["shard"])):
         pages = list(group)
         texts = main_texts([(r["texts"], r["inside"]) for r in pages])
         yield pa.RecordBatch.from_arrays(

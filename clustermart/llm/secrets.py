@@ -55,15 +55,19 @@ def training_samples(documents: DataFrame, id_col: str = "doc_id", text_col: str
 
 
 def fit_markov(samples: DataFrame) -> list[float]:
-    """Per pair of symbols, the log ratio of its transition rates in random and in ordinary strings."""
+    """Per pair of symbols, the log ratio of its transition rates in random and in ordinary strings.
+
+    Rare transitions lean on how frequent their second symbol is.
+    """
     pairs = samples.select("random", F.explode(F.regexp_extract_all("value", F.lit("(?=(..))"), 1)).alias("pair"))
     counts = {(r.random, r.pair): r["count"] for r in pairs.groupBy("random", "pair").count().collect()}
     n = len(SYMBOLS)
     rates = []
     for label in (1, 0):
-        table = [[counts.get((label, a + b), 0) + 0.5 for b in SYMBOLS] for a in SYMBOLS]
-        rates.append([x / sum(row) for row in table for x in row])
-    assert len(rates[0]) == n * n
+        table = [[counts.get((label, a + b), 0) for b in SYMBOLS] for a in SYMBOLS]
+        whole = sum(map(sum, table)) + n
+        alone = [(sum(column) + 1) / whole for column in zip(*table, strict=True)]
+        rates.append([(x + 5 * p) / (sum(row) + 5) for row in table for x, p in zip(row, alone, strict=True)])
     return [round(math.log(a / b), 2) for a, b in zip(*rates, strict=True)]
 
 

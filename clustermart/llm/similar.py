@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from clustermart.llm.common import as_bytes, stored, words_of
+from clustermart.llm.common import as_bytes, rows_of, stored, words_of
 from clustermart.llm.components import component_roots
 from clustermart.session import table_path
 
@@ -195,8 +195,7 @@ LINKS = "set_id binary, root binary, links bigint"
 
 def _compare_sorted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Compare the sets of each job; the rows of a job follow one another."""
-    rows = (r for batch in batches for r in batch.to_pylist())
-    for _, members in groupby(rows, key=lambda r: r["job"]):
+    for _, members in groupby(rows_of(batches), key=lambda r: r["job"]):
         if found := list(_compare(list(members))):
             kinds = pa.binary(), pa.binary(), pa.int64()
             yield pa.RecordBatch.from_arrays(
