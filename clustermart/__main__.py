@@ -5,7 +5,8 @@
 
 ``<stage>`` is ``ingest``, ``prepare``, ``train``, ``publish`` or ``all``. Every
 stage reads what the previous one wrote under ``--work-dir``, a folder on a file
-system the whole cluster shares.
+system the whole cluster shares. ``score`` assigns all products with the saved
+model instead of training a new one; ``publish`` then publishes them.
 """
 
 from __future__ import annotations
@@ -15,14 +16,15 @@ import logging
 
 from pyspark.sql import SparkSession
 
-from clustermart.plans.stages import ingest, prepare, publish_predictions, run_pipeline, train
-from clustermart.spec import MAX_ITER, MAX_K, MIN_K, SEED, TOLERANCE, PipelineConfig
+from clustermart.plans.stages import ingest, prepare, publish_predictions, run_pipeline, score, train
+from clustermart.sources import replace_parquet, scan_keyed_table
+from clustermart.spec import FEATURE_COLUMNS, MAX_ITER, MAX_K, MIN_K, SEED, TOLERANCE, PipelineConfig
 
 
 def parse(argv: list[str] | None = None) -> argparse.Namespace:
     """Parse the stage and its settings."""
     p = argparse.ArgumentParser(prog="clustermart", description="Run one stage of the clustering pipeline, or all four.")
-    p.add_argument("stage", choices=["ingest", "prepare", "train", "publish", "all"])
+    p.add_argument("stage", choices=["ingest", "prepare", "train", "score", "publish", "all"])
     p.add_argument("--source", help="nested product records (Parquet), for ingest")
     p.add_argument("--work-dir", required=True, help="shared folder for tables, model and outputs")
     p.add_argument("--row-cap", type=int, help="products to ingest and train on, at most; all by default")
@@ -31,6 +33,7 @@ def parse(argv: list[str] | None = None) -> argparse.Namespace:
     p.add_argument("--max-k", type=int, default=MAX_K)
     p.add_argument("--max-iter", type=int, default=MAX_ITER)
     p.add_argument("--tolerance", type=float, default=TOLERANCE)
+    p.add_argument("--features", nargs="+", choices=FEATURE_COLUMNS, default=FEATURE_COLUMNS, help="columns to cluster on")
     return p.parse_args(argv)
 
 
@@ -47,6 +50,7 @@ def main(argv: list[str] | None = None) -> None:
         max_k=args.max_k,
         max_iter=args.max_iter,
         tolerance=args.tolerance,
+        features=tuple(args.features),
     )
     spark = SparkSession.builder.appName(f"clustermart-{args.stage}").getOrCreate()
     try:
@@ -70,7 +74,11 @@ def main(argv: list[str] | None = None) -> None:
                 config.seed,
                 config.max_iter,
                 config.tolerance,
+                config.features,
             )
+        elif args.stage == "score":
+            products = scan_keyed_table(spark, config.raw_table)
+            replace_parquet(spark, config.predictions_path, score(spark, config.model_path, products), note="scores")
         else:
             publish_predictions(spark, config.predictions_path, config.clusters_table)
     finally:

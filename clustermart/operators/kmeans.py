@@ -14,7 +14,7 @@ from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark import StorageLevel, inheritable_thread_target
+from pyspark import inheritable_thread_target
 from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.evaluation import ClusteringEvaluator
@@ -102,7 +102,7 @@ def sweep_k(
     tol: float,
     concurrent_fits: int = 4,
 ) -> list[Candidate]:
-    """Fit and score every k in ``min_k..max_k`` over one persisted frame.
+    """Fit and score every k in ``min_k..max_k`` over one frame, which the caller persists.
 
     The fits are independent, so up to ``concurrent_fits`` of them run as
     concurrent Spark jobs sharing the cached vectors; each fit's result depends
@@ -110,18 +110,15 @@ def sweep_k(
     """
     if min_k > max_k:
         raise ValueError("min_k must not exceed max_k")
-    data = scaled.select(SCALED).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        data.count()
-
-        def one(k: int) -> Candidate:
-            model, iterations = fit_kmeans(data, k, seed, max_iter, tol)
-            return Candidate(k, silhouette(model.transform(data)), iterations, model)
-
-        with ThreadPoolExecutor(max_workers=max(1, concurrent_fits)) as pool:
-            return list(pool.map(inheritable_thread_target(scaled.sparkSession)(one), range(min_k, max_k + 1)))
-    finally:
-        data.unpersist()
+    scaled.count()
+    data = scaled.select(SCALED)
+
+    def one(k: int) -> Candidate:
+        model, iterations = fit_kmeans(data, k, seed, max_iter, tol)
+        return Candidate(k, silhouette(model.transform(data)), iterations, model)
+
+    with ThreadPoolExecutor(max_workers=max(1, concurrent_fits)) as pool:
+        return list(pool.map(inheritable_thread_target(scaled.sparkSession)(one), range(min_k, max_k + 1)))
 
 
 def select_best(candidates: Sequence[Candidate]) -> Candidate:

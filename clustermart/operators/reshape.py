@@ -148,22 +148,13 @@ def pivot_first(
     """Long to wide: per key and name, the value of the row with the smallest ``order_col``.
 
     Among rows with equal order the smallest value wins, NULL before all
-    numbers and NaN after them. Only rows with a listed name count, and a key
-    appears when it has at least one. Two hash aggregations: the first settles
-    ties per (key, name, order), the second picks the smallest order per name.
+    numbers and NaN after them; rows without an order come last. Only rows with
+    a listed name count, and a key appears when it has at least one. One
+    aggregation with one shuffle: each task sends a single row per key.
     """
-    columns = list(columns or names)
-    tied = (
-        df.where(F.col(name_col).isin(list(names)))
-        .groupBy(key, name_col, order_col)
-        .agg(
-            F.max(F.col(value_col).isNull().cast("int")).alias("_has_null"),
-            F.min(value_col).alias("_min"),
-        )
-        .select(key, name_col, order_col, F.when(F.col("_has_null") == 1, F.lit(None)).otherwise(F.col("_min")).alias("_v"))
-    )
+    first = F.struct(F.col(order_col).isNull(), F.col(order_col), F.col(value_col).alias("value"))
     cells = [
-        F.min_by(F.col("_v"), F.when(F.col(name_col) == F.lit(n), F.col(order_col))).alias(c)
-        for n, c in zip(names, columns)
+        F.min(F.when(F.col(name_col) == F.lit(n), first)).getField("value").alias(c)
+        for n, c in zip(names, columns or names)
     ]
-    return tied.groupBy(key).agg(*cells)
+    return df.where(F.col(name_col).isin(list(names))).groupBy(key).agg(*cells)

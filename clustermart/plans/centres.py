@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from clustermart.operators.centres import LloydResult, lloyd_many, nearest
 from clustermart.operators.features import Standardizer, fit_standardizer
 from clustermart.operators.silhouette import add_silhouette, cluster_stats
-from clustermart.plans.common import initial_centres
+from clustermart.plans.common import initial_centres, spread
 from clustermart.plans.keyed import clean_rows
 from clustermart.spec import FEATURE_COLUMNS, MAX_ITER, MAX_K, MIN_K, TOLERANCE
 
@@ -176,7 +176,7 @@ def lloyd_from_initial_centres(spark: SparkSession, base_dir: str) -> DataFrame:
     unscaled units, and the number of rounds run.
     """
     z, scaler = standardized_clean_rows(spark, base_dir)
-    z = z.persist(StorageLevel.MEMORY_AND_DISK)
+    z = spread(z).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         starts = {cid: scaler.scale(c) for cid, c in _starting_centres(spark, base_dir).items()}
         result = lloyd_many(z, Z, {0: starts}, MAX_ITER, TOLERANCE)[0]
@@ -219,7 +219,7 @@ def sweep_k_from_initial_centres(
     and the silhouettes of all k take two more scans in total.
     """
     z, scaler = standardized_clean_rows(spark, base_dir)
-    z = z.persist(StorageLevel.MEMORY_AND_DISK)
+    z = spread(z).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         given = _starting_centres(spark, base_dir)
         ids = sorted(given)

@@ -130,7 +130,9 @@ def apply_exports(
     applied: list[str] = []
     for i in range(0, len(pending), step):
         group = pending[i : i + step]
-        per_export = newest_rows_per_export(source.where(export_id.isin(group)))
+        # Compared as timestamps, so that the filter reaches the scan.
+        wanted = F.col("exported_at").isin([F.timestamp_micros(F.lit(e)) for e in group])
+        per_export = newest_rows_per_export(source.where(wanted))
         latest = per_export.groupBy("code").agg(
             *[F.max_by(c, "exported_at").alias(c) for c in FEATURE_COLUMNS]
         )

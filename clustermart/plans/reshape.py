@@ -163,7 +163,7 @@ def newest_nutrient_rows(source: DataFrame) -> DataFrame:
 
 def invalid_code_rows_of(source: DataFrame) -> DataFrame:
     """Source rows whose code is missing or blank, with the reason."""
-    n = F.col("nutriments")
+    n = F.col("nutriments").getField("name")
     return source.where(~valid_code(F.col("code"))).select(
         "code",
         code_reason(F.col("code")).alias("reason"),
@@ -204,8 +204,8 @@ def ingest_and_clean(spark: SparkSession, base_dir: str) -> DataFrame:
 def products_without_wanted_nutrients(spark: SparkSession, base_dir: str) -> DataFrame:
     """Valid codes none of whose records holds an entry for a clustering nutrient."""
     names = list(f.source_name for f in FEATURES)
-    arr = F.col("nutriments")
-    wanted_here = F.coalesce(F.exists(arr.getField("name"), lambda n: n.isin(names)), F.lit(False))
+    arr = F.col("nutriments").getField("name")
+    wanted_here = F.coalesce(F.exists(arr, lambda n: n.isin(names)), F.lit(False))
     return (
         _valid_source(spark, base_dir)
         .groupBy("code")
@@ -227,7 +227,8 @@ def nutrient_name_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     aggregation that combines hot codes before shuffling.
     """
     names = list(f.source_name for f in FEATURES)
-    elements = _valid_source(spark, base_dir).select("code", F.explode("nutriments").alias("e")).where(F.col("e").isNotNull())
+    source = filter_valid_key(food_products(spark, base_dir, ["name", "100g"]))
+    elements = source.select("code", F.explode("nutriments").alias("e")).where(F.col("e").isNotNull())
     per_code = elements.groupBy(F.col("e.name").alias("nutrient_name"), "code").agg(
         F.count(F.lit(1)).alias("n"),
         F.count(F.when(F.col("e.`100g`").isNull(), 1)).alias("nulls"),

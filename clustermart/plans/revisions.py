@@ -104,7 +104,7 @@ def _n_wanted(array_col: str = "nutriments") -> F.Column:
 
 
 def _n_elements(array_col: str = "nutriments") -> F.Column:
-    arr = F.col(array_col)
+    arr = F.col(array_col).getField("name")
     return F.when(arr.isNull(), F.lit(0)).otherwise(F.size(arr))
 
 

@@ -13,6 +13,7 @@ Only statistics, centres and metrics are collected to the driver.
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -37,7 +38,7 @@ from clustermart.operators.kmeans import (
     sweep_k,
 )
 from clustermart.operators.sampling import sample_capped
-from clustermart.plans.common import food_products, keyed_products
+from clustermart.plans.common import food_products, keyed_products, spread
 from clustermart.plans.reshape import newest_nutrient_rows
 from clustermart.session import run_dir
 from clustermart.sources import (
@@ -143,14 +144,6 @@ class TrainResult:
     predictions_path: str
 
 
-def _spread(df: DataFrame) -> DataFrame:
-    """Give a small single-file input enough partitions for parallel training."""
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
-        return df.repartition(parallelism)
-    return df
-
-
 def train(
     spark: SparkSession,
     model_input_path: str,
@@ -162,20 +155,24 @@ def train(
     seed: int = SEED,
     max_iter: int = MAX_ITER,
     tol: float = TOLERANCE,
+    features: Sequence[str] = FEATURE_COLUMNS,
 ) -> TrainResult:
     """Fit k-means for every k, keep the best silhouette, save model, metrics and predictions.
 
+    Clusters are formed on ``features``; the predictions keep all product
+    features that the input holds.
     Fails on NULL or NaN features, on empty input and when no model wins.
     """
-    data = _spread(read_current(spark, model_input_path).select("code", *FEATURE_COLUMNS))
-    scaled, asm, scaler = prepare_features(data, FEATURE_COLUMNS)
+    stored = read_current(spark, model_input_path)
+    columns = [c for c in stored.columns if c in {*FEATURE_COLUMNS, *features}]
+    scaled, asm, scaler = prepare_features(spread(stored.select("code", *columns)), features)
     scaled = scaled.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         candidates = sweep_k(scaled, min_k, max_k, seed, max_iter, tol)
         best = select_best(candidates)
         save_model(spark, pipeline(asm, scaler, best.model), model_path)
         write_metrics(spark, metrics_path, metrics_frame(spark, candidates))
-        predictions = project_predictions(best.model.transform(scaled), "code", FEATURE_COLUMNS)
+        predictions = project_predictions(best.model.transform(scaled), "code", columns)
         replace_parquet(spark, predictions_path, predictions, note="predictions")
     finally:
         scaled.unpersist()
@@ -184,6 +181,12 @@ def train(
     return TrainResult(best.k, candidates, model_path, metrics_path, predictions_path)
 
 
+def score(spark: SparkSession, model_path: str, products: DataFrame) -> DataFrame:
+    """Assign every product fit for clustering to a cluster of the saved model; nothing is trained."""
+    rows = filter_ranges(products).select("code", *FEATURE_COLUMNS)
+    return project_predictions(load_model(spark, model_path).transform(rows), "code", FEATURE_COLUMNS)
+
+
 def publish_predictions(spark: SparkSession, predictions_path: str, table_root: str) -> dict[str, int]:
     """Upsert a predictions dataset into the keyed cluster table; returns the rows read."""
     predictions = read_current(spark, predictions_path).select(*CLUSTER_TABLE_SCHEMA.fieldNames())
@@ -233,6 +236,7 @@ def run_pipeline(spark: SparkSession, config: PipelineConfig) -> DataFrame:
         config.seed,
         config.max_iter,
         config.tolerance,
+        config.features,
     )
     published = publish_predictions(spark, config.predictions_path, config.clusters_table)
     counts.update({f"publish_{k}": v for k, v in published.items()})
@@ -274,9 +278,7 @@ def train_best_model(spark: SparkSession, base_dir: str) -> DataFrame:
 def score_products_with_model(spark: SparkSession, base_dir: str) -> DataFrame:
     """Reload the saved best model and assign every clean keyed product to a cluster."""
     result = _trained(spark, base_dir, ROW_CAP)
-    model = load_model(spark, result.model_path)
-    rows = filter_ranges(keyed_products(spark, base_dir)).select("code", *FEATURE_COLUMNS)
-    return project_predictions(model.transform(rows), "code", FEATURE_COLUMNS)
+    return score(spark, result.model_path, keyed_products(spark, base_dir))
 
 
 def best_model_cluster_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -292,7 +294,7 @@ def best_model_cluster_profiles(spark: SparkSession, base_dir: str) -> DataFrame
 
 
 def _scaled_clean_rows(spark: SparkSession, base_dir: str):
-    rows = _spread(filter_ranges(keyed_products(spark, base_dir)).select("code", *FEATURE_COLUMNS))
+    rows = spread(filter_ranges(keyed_products(spark, base_dir)).select("code", *FEATURE_COLUMNS))
     return prepare_features(rows, FEATURE_COLUMNS)
 
 
@@ -324,8 +326,12 @@ def sweep_k_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fit k-means for every k from 2 to 8 with seed 42; each k's silhouette and iterations."""
     sample, _, cleaned = model_input(keyed_products(spark, base_dir))
     try:
-        scaled, _, _ = prepare_features(_spread(sample.select("code", *FEATURE_COLUMNS)), FEATURE_COLUMNS)
-        candidates = sweep_k(scaled.select(SCALED), MIN_K, MAX_K, SEED, MAX_ITER, TOLERANCE)
+        scaled, _, _ = prepare_features(spread(sample.select("code", *FEATURE_COLUMNS)), FEATURE_COLUMNS)
+        scaled = scaled.select(SCALED).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            candidates = sweep_k(scaled, MIN_K, MAX_K, SEED, MAX_ITER, TOLERANCE)
+        finally:
+            scaled.unpersist()
     finally:
         cleaned.unpersist()
     return metrics_frame(spark, candidates)

@@ -6,7 +6,7 @@ scaling and clustering always agree on names, order and bounds.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 
 @dataclass(frozen=True)
@@ -54,7 +54,7 @@ class PipelineConfig:
     max_k: int = MAX_K
     max_iter: int = MAX_ITER
     tolerance: float = TOLERANCE
-    features: tuple[FeatureSpec, ...] = field(default=FEATURES)
+    features: tuple[str, ...] = FEATURE_COLUMNS
 
     @property
     def raw_table(self) -> str:

@@ -15,4 +15,4 @@ def test_stage_and_defaults():
 
 def test_unknown_stage_is_refused():
     with pytest.raises(SystemExit):
-        parse(["score", "--work-dir", "/shared/clusters"])
+        parse(["serve", "--work-dir", "/shared/clusters"])
