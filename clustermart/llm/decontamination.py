@@ -10,6 +10,7 @@ verified against the window's words.
 from __future__ import annotations
 
 import re
+import uuid
 from collections.abc import Iterable
 from itertools import repeat
 
@@ -177,7 +178,7 @@ def with_leaks(
     out = documents
     for k, block in enumerate(blocks):
         items = [(r.item, r.text.encode()) for r in block.distinct().toLocalIterator()]
-        first, more = _scanners(context.broadcast(items), cut and k == len(blocks) - 1)
+        first, more = _scanners(context.broadcast((uuid.uuid4().hex, items)), cut and k == len(blocks) - 1)
         out = out.withColumn(name, more(F.col(text_col), F.col(name)) if k else first(F.col(text_col)))
     return out
 
@@ -196,16 +197,19 @@ def _scanners(shared, cut: bool):
     return first, more
 
 
-_BUILT: dict[int, WindowSet] = {}
+_BUILT: dict[str, WindowSet] = {}
 
 
 def _window_set(shared) -> WindowSet:
-    """The block's window set, built once in each Python worker; one block is kept at a time."""
-    key = id(shared.value)
-    if key not in _BUILT:
+    """The block's window set, built once in each Python worker; one block is kept at a time.
+
+    Workers outlive a job, so a block is known by a name of its own.
+    """
+    name, items = shared.value
+    if name not in _BUILT:
         _BUILT.clear()
-        _BUILT[key] = WindowSet(shared.value)
-    return _BUILT[key]
+        _BUILT[name] = WindowSet(items)
+    return _BUILT[name]
 
 
 def _cut(data: bytes, spans: list[tuple[int, int]]) -> bytes:

@@ -159,7 +159,17 @@ def repeated_tokens(tokens: np.ndarray, page: np.ndarray) -> np.ndarray:
 
 
 def main_texts(pages: list[tuple[list[str], list[int]]]) -> list[str]:
-    """The main text of each of a host's pages, given their blocks."""
+    """The main text of each of a host's pages, given their blocks.
+
+    Pages with equal blocks count as one page, so copies of an article don't make it boilerplate.
+    """
+    places: dict[tuple, int] = {}
+    place = [places.setdefault((tuple(texts), tuple(kinds)), len(places)) for texts, kinds in pages]
+    found = _distinct_main_texts(list(places))
+    return [found[k] for k in place]
+
+
+def _distinct_main_texts(pages: list[tuple[tuple[str, ...], tuple[int, ...]]]) -> list[str]:
     codes: dict[str, int] = {}
     tokens, page, block = [], [], []
     outside = [[not inside for inside in kinds] for _, kinds in pages]

@@ -139,10 +139,10 @@ def masked(text: Column, spans: Column) -> Column:
     return F.when(F.size(spans) > 0, F.aggregate(spans, start, step, rest)).otherwise(text)
 
 
-def mask_secrets(documents: DataFrame, text_col: str = "text") -> DataFrame:
+def mask_secrets(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """All documents, with secrets masked; ``n_chars``, where present, follows the new text."""
     name = fresh_name(documents, "secrets")
-    found = with_secrets(documents, fit_markov(training_samples(documents, documents.columns[0], text_col)), name, text_col)
+    found = with_secrets(documents, fit_markov(training_samples(documents, id_col, text_col)), name, text_col)
     found = found.withColumn(text_col, masked(F.col(text_col), F.col(name)))
     if "n_chars" in documents.columns:
         length = F.length(text_col).cast(documents.schema["n_chars"].dataType)

@@ -86,6 +86,14 @@ def test_leaks_match_brute_force_in_one_block_and_in_many(spark, monkeypatch):
         assert [(r.text, r.score) for r in kept] == [("a  b and much more text", 0.5)]
 
 
+def test_each_benchmark_is_searched_for_its_own_windows(spark):
+    docs = documents(spark, [f"item number {k} ends" for k in range(12)])
+    for k in range(12):  # the same Python workers serve one benchmark after another
+        benchmark = spark.createDataFrame([(k, f"number {k}")], "item_id bigint, text string")
+        hits = decontamination.with_leaks(docs, benchmark, "found").filter("found.n_hit > 0").collect()
+        assert [r.doc_id for r in hits] == [k]
+
+
 def test_secrets_match_python_patterns(spark):
     # Made-up credentials.
     key = "AKIA" + "Q7ZP" * 4
@@ -184,6 +192,11 @@ def test_main_text_of_pages(spark):
     assert (texts[5], texts[6], texts[7]) == ("", "", "plain text only")
 
 
+def test_copies_of_a_page_keep_its_text():
+    text = "this article stands at four addresses of the same host"
+    assert pages.main_texts([([text], [pages.PLAIN])] * 4) == [text] * 4
+
+
 def test_licence_expressions_and_phrases():
     assert licenses.postfix("MIT OR (GPL-2.0 AND Apache-2.0)") == ["MIT", "GPL-2.0", "Apache-2.0", "and", "or"]
     assert licenses.evaluate("MIT OR GPL-3.0-only")[1] == licenses.RESTRICTION["mit"]
