@@ -21,18 +21,30 @@ from clustermart.llm.similar import keep_one_of_each
 from clustermart.session import table_path
 
 
+#: Texts that Spark hands to a Python worker at once; each of them is held on both sides meanwhile.
+TEXTS_PER_BATCH = 1_000
+
+
+def _use_small_batches(spark: SparkSession) -> None:
+    """Set the session's Arrow batch size, so that long texts don't fill the executors' memory."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", TEXTS_PER_BATCH)
+
+
 def reject_poor_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the classifier and their site's record judge to be of poor quality."""
+    _use_small_batches(spark)
     return keep_good(docs, spark.read.parquet(table_path(sf_dir, "labels")))
 
 
 def remove_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group whose word shingles are similar."""
+    _use_small_batches(spark)
     return keep_one_of_each(docs)
 
 
 def remove_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages of benchmark items; drop documents that hold little else."""
+    _use_small_batches(spark)
     return remove_leaks(docs, spark.read.parquet(table_path(sf_dir, "benchmark")))
 
 
@@ -43,6 +55,7 @@ def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack the documents' tokens into training sequences."""
+    _use_small_batches(spark)
     return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
 
 
