@@ -21,10 +21,25 @@ ROUNDS = 10
 EMAIL = r"[A-Za-z0-9][A-Za-z0-9._%+-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}"
 ADDRESS = r"(?<![0-9.])(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?![0-9]|\.[0-9])"
 DATE = r"(?<![0-9-])(?:19|20)[0-9]{2}-[0-9]{2}-[0-9]{2}(?![0-9-])"
-PHONE = r"\+[0-9]{1,3}[ -]?\(?[0-9]{2,4}\)?(?:[ -]?[0-9]{2,4}){2,3}(?![0-9])"
 SOCIAL = r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])"
-CARD = r"(?<![0-9])[0-9](?:[ -]?[0-9]){12,18}(?![0-9])"
-PERSONAL = "|".join((EMAIL, ADDRESS, DATE, PHONE, SOCIAL, CARD))
+
+# Digits per group after the country code, as phone numbers are written; a number grouped in another way ends as late as it can.
+PHONE_GROUPS = "334 3322 333 344 34 244 234 2322 2222 254 3222 433 44 46 55 12222 144".split()
+_PHONES = [r"\(?[0-9]{%s}\)?" % g[0] + "".join("[ -]?[0-9]{%s}" % n for n in g[1:]) for g in PHONE_GROUPS]
+PHONE = (
+    rf"\+[0-9]{{1,3}}[ -]?(?:{'|'.join(_PHONES)})(?![0-9])"
+    r"|\+[0-9]{1,3}[ -]?\(?[0-9]{2,4}\)?(?:[ -]?[0-9]{2,4}){2,3}(?![0-9])"
+)
+
+# Digits per group of card numbers. Which groups of a longer run of digits are a card is decided by their check digit.
+CARD = "[0-9]{13,19}|" + "|".join(
+    "[ -]".join("[0-9]{%s}" % n for n in sizes)
+    for sizes in ((4, 4, 4, 4), (4, 4, 4, 4, "1,3"), (4, 6, 5), (4, 6, 4), (4, 5, 6), (4, 4, 5), (4, 3, 3, 3), (8, 8), (6, 13))
+)
+#: Numbers of groups in a card, the likelier first: 16 digits and a short number are rather that than a card of 19.
+CARD_GROUPS = (4, 3, 2, 1, 5)
+DIGIT_RUN = rf"(?<![0-9])(?=[0-9](?:[ -]?[0-9]){{12}})[0-9]++(?:[ -](?!{EMAIL}|{ADDRESS}|{DATE}|{SOCIAL})[0-9]++)*+"
+PERSONAL = "|".join((EMAIL, ADDRESS, DATE, PHONE, SOCIAL, DIGIT_RUN))
 
 # Dates from 1900-01-01 to 2099-12-31: 73,049 days, which is 17 times 4,297.
 FIRST_DAY = "date'1900-01-01'"
@@ -80,11 +95,58 @@ def refilled(text: Column, digits: Column) -> Column:
     return F.aggregate(F.split(text, ""), start, step, lambda s: s["out"])
 
 
+def _digits(value: Column) -> Column:
+    return F.regexp_replace(value, "[^0-9]", "")
+
+
 def _card(value: Column, key: str) -> Column:
-    digits = F.regexp_replace(value, "[^0-9]", "")
+    digits = _digits(value)
     body = permuted_digits(F.left(digits, F.length(digits) - 1), key, "card")
     check = F.transform(F.array(body), lambda b: F.concat(b, (10 - check_sum(F.concat(b, F.lit("0")))) % 10))
-    return F.when(check_sum(digits) == 0, refilled(value, F.get(check, 0))).otherwise(value)
+    return refilled(value, F.get(check, 0))
+
+
+def _piece(value: Column, personal: bool) -> Column:
+    return F.struct(value.alias("value"), F.lit(personal).alias("personal"))
+
+
+def card_pieces(run: Column) -> Column:
+    """A run of digit groups cut into valid card numbers, which are personal, and the text between them."""
+
+    def marked(groups: Column) -> Column:
+        def first_card(i: Column) -> Column:
+            near = F.transform(
+                F.array(*map(F.lit, CARD_GROUPS)),
+                lambda n: F.regexp_replace(F.array_join(F.slice(groups, i + 1, n), ""), "^[ -]", ""),
+            )
+            return F.get(F.filter(near, lambda c: c.rlike(f"^(?:{CARD})$") & (check_sum(_digits(c)) == 0)), 0)
+
+        return F.transform(groups, lambda g, i: F.struct(g.alias("group"), first_card(i).alias("card")))
+
+    def step(s: Column, x: Column) -> Column:
+        gap = F.regexp_extract(x["group"], "^[ -]?", 0)
+        length = F.length(x["group"])
+        state = lambda left, pieces: F.struct(left.alias("left"), pieces.alias("pieces"))
+        return (
+            F.when(s["left"] > 0, state(s["left"] - length, s["pieces"]))
+            .when(
+                x["card"].isNotNull(),
+                state(
+                    F.length(x["card"]) + F.length(gap) - length,
+                    F.concat(s["pieces"], F.array(_piece(gap, False), _piece(x["card"], True))),
+                ),
+            )
+            .otherwise(state(F.lit(0), F.concat(s["pieces"], F.array(_piece(x["group"], False)))))
+        )
+
+    none = F.expr("cast(array() as array<struct<value:string,personal:boolean>>)")
+    start = F.struct(F.lit(0).alias("left"), none.alias("pieces"))
+    # Groups start with the separator before them.
+    groups = F.regexp_extract_all(run, F.lit("[ -]?[0-9]+"), F.lit(0))
+    cut = lambda m: F.when(
+        F.exists(m, lambda x: x["card"].isNotNull()), F.aggregate(m, start, step, lambda s: s["pieces"])
+    ).otherwise(F.array(_piece(run, False)))
+    return F.get(F.transform(F.transform(F.array(groups), marked), cut), 0)
 
 
 def _address(value: Column, key: str) -> Column:
@@ -116,15 +178,18 @@ def _email(value: Column, key: str) -> Column:
     return F.concat(F.lit("u"), F.left(F.sha2(F.concat(F.lit(f"{key}|email|"), F.lower(value)), 256), F.lit(16)), F.lit("@example.invalid"))
 
 
+def _whole(value: Column, *patterns: str) -> Column:
+    return value.rlike(f"^(?:{'|'.join(patterns)})$")
+
+
 def pseudonym(value: Column, key: str) -> Column:
-    """The pseudonym of one piece of personal data; text that fails validation stays."""
-    whole = lambda pattern: value.rlike(f"^(?:{pattern})$")
+    """The pseudonym of one piece of personal data; an impossible date or address stays."""
     return (
         F.when(F.contains(value, F.lit("@")), _email(value, key))
-        .when(whole(ADDRESS), _address(value, key))
-        .when(whole(DATE), _date(value, key))
+        .when(_whole(value, ADDRESS), _address(value, key))
+        .when(_whole(value, DATE), _date(value, key))
         .when(F.startswith(value, F.lit("+")), _number(value, key, "phone"))
-        .when(whole(SOCIAL), _number(value, key, "social"))
+        .when(_whole(value, SOCIAL), _number(value, key, "social"))
         .otherwise(_card(value, key))
     )
 
@@ -138,14 +203,28 @@ def with_pseudonyms(documents: DataFrame, key: str, name: str, text_col: str = "
     if not key:
         raise ValueError("pseudonyms need a key")
     text = F.col(text_col)
-    none = F.expr("cast(array() as array<struct<value:string,pseudonym:string>>)")
-    values = F.regexp_extract_all(text, F.lit(PERSONAL), F.lit(0))
-    pairs = F.transform(values, lambda v: F.struct(v.alias("value"), pseudonym(v, key).alias("pseudonym")))
-    found = documents.withColumn(name, F.when(text.rlike(PERSONAL), pairs).otherwise(none))
+    parts = fresh_name(documents, "personal_parts")
+    none = F.expr("cast(array() as array<array<struct<value:string,personal:boolean,pseudonym:string>>>)")
+
+    def replaced(match: Column) -> Column:
+        is_run = match.rlike("^[0-9 -]+$") & ~_whole(match, DATE, SOCIAL)
+        pieces = F.when(is_run, card_pieces(match)).otherwise(F.array(_piece(match, True)))
+        other = lambda p: F.when(p["personal"], pseudonym(p["value"], key)).otherwise(p["value"])
+        return F.transform(pieces, lambda p: F.struct(p["value"], p["personal"], other(p).alias("pseudonym")))
+
+    matches = F.regexp_extract_all(text, F.lit(PERSONAL), F.lit(0))
+    found = documents.withColumn(parts, F.when(text.rlike(PERSONAL), F.transform(matches, replaced)).otherwise(none))
     rebuilt = F.zip_with(
-        F.split(text, PERSONAL), F.col(name), lambda gap, p: F.concat(gap, F.coalesce(p["pseudonym"], F.lit("")))
+        F.split(text, PERSONAL),
+        F.col(parts),
+        lambda gap, p: F.concat(gap, F.coalesce(F.array_join(F.transform(p, lambda x: x["pseudonym"]), ""), F.lit(""))),
+    )
+    personal = F.filter(F.flatten(parts), lambda p: p["personal"])
+    return (
+        found.withColumn(text_col, F.when(F.size(parts) > 0, F.array_join(rebuilt, "")).otherwise(text))
+        .withColumn(name, F.transform(personal, lambda p: F.struct(p["value"], p["pseudonym"])))
+        .drop(parts)
     )
-    return found.withColumn(text_col, F.when(F.size(name) > 0, F.array_join(rebuilt, "")).otherwise(text))
 
 
 def pseudonymised_documents(spark, data_dir: str, key: str = "corpus-release-1") -> DataFrame:

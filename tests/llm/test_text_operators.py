@@ -173,6 +173,21 @@ def test_pseudonyms_keep_formats_and_links(spark):
     assert numbers.select(pseudonyms.permuted_digits(numbers.n, "k", "t")).distinct().count() == 100
 
 
+def test_short_numbers_beside_cards_and_phones_stay(spark):
+    # Made-up personal data.
+    card, solid, phone = "4111 1111 1111 1111", "4111111111111111", "+1 (826) 555-4081"
+    around = ["{}", "{} 123", "{} 12/27", "order 12 {}", "1234 {}", "12-{}-7 8", "{} 190", "190 {} 22", "7 1980-02-30 {}"]
+    rows = [(a, v) for v in (card, solid, phone) for a in around]
+    out = pseudonyms.with_pseudonyms(documents(spark, [a.format(v) for a, v in rows]), "k", "found").collect()
+    other = {v: out[k * len(around)].found[0].pseudonym for k, v in enumerate((card, solid, phone))}
+    assert all(v != p for v, p in other.items()) and other[card].replace(" ", "") == other[solid]
+    assert [r.text for r in out] == [a.format(other[v]) for a, v in rows]
+    # Two cards in one run of digits, and a French phone number.
+    out = pseudonyms.with_pseudonyms(documents(spark, [f"{card} {solid} 5", "+33 1 23 45 67 89 12"]), "k", "found").collect()
+    assert out[0].text == f"{other[card]} {other[solid]} 5"
+    assert [p.value for p in out[1].found] == ["+33 1 23 45 67 89"]
+
+
 def test_main_text_of_pages(spark):
     menu = "<nav><a>Home</a></nav>"
     repeated = "<div>This site is run by a small team of editors in town</div>"
