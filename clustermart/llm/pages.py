@@ -49,6 +49,13 @@ BLOCKS = set(
     "h6 header hr html li main nav ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
 ARTICLE = {"article", "main"}
+# Elements that end an open one of the first set when they open, unless one of the second stands between.
+SIBLINGS = {
+    "li": ({"li"}, {"ul", "ol", "menu"}),
+    **dict.fromkeys(("dt", "dd"), ({"dt", "dd"}, {"dl"})),
+    **dict.fromkeys(("td", "th"), ({"td", "th"}, {"tr", "table"})),
+    "tr": ({"tr"}, {"table"}),
+}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 
 # Words in class, id or role that mark menus, notices, adverts, sidebars and reader comments.
@@ -70,6 +77,31 @@ def _is_chrome(name: str, rest: str, in_article: bool) -> bool:
     return not CHROME_NAMES.isdisjoint(words)
 
 
+def _implicit_end(opened: list[str], name: str) -> int:
+    """The place in ``opened`` of the outermost element that an opening ``name`` ends without a closing tag, or -1."""
+    end = -1
+    if name in BLOCKS:
+        k = len(opened) - 1
+        while k >= 0 and opened[k] not in BLOCKS and opened[k] != "head":
+            k -= 1
+        if k >= 0 and opened[k] in ("p", "head"):
+            end = k
+    if name in SIBLINGS:
+        siblings, parents = SIBLINGS[name]
+        for k in range(len(opened) - 1, -1, -1):
+            if opened[k] in siblings:
+                return k
+            if opened[k] in parents or opened[k] in ARTICLE:
+                break
+    return end
+
+
+def _lacks_end(html: str, name: str) -> bool:
+    """Whether a page opens more elements of a name than it closes."""
+    tags = [t[1] for t in TAG.finditer(html) if (t[2] or "").lower() == name and not (t[3] or "").endswith("/>")]
+    return 2 * tags.count("/") < len(tags)
+
+
 def blocks_of(html: str | None) -> list[tuple[str, int]]:
     """The text blocks of a page with whether they stand inside an article element, without chrome.
 
@@ -78,16 +110,25 @@ def blocks_of(html: str | None) -> list[tuple[str, int]]:
     html = html or ""
     found: list[tuple[str, int]] = []
     text: list[str] = []
-    article = skipping = at = 0
-    skipped = ""
+    opened: list[str] = []
+    lacking: dict[str, bool] = {}
+    articles = at = 0
+    skip = -1  # the place in ``opened`` of the element that is left out
 
     def close() -> None:
         if block := " ".join(unescape("".join(text)).split()):
-            found.append((block, INSIDE if article else PLAIN))
+            found.append((block, INSIDE if articles else PLAIN))
         text.clear()
 
+    def leave(k: int) -> None:
+        nonlocal articles, skip
+        articles -= sum(x in ARTICLE for x in opened[k:])
+        del opened[k:]
+        if k <= skip:
+            skip = -1
+
     while tag := TAG.search(html, at):
-        if not skipping:
+        if skip < 0:
             text.append(html[at : tag.start()])
         at = tag.end()
         ends, name, rest = tag[1], (tag[2] or "").lower(), tag[3] or ""
@@ -97,22 +138,38 @@ def blocks_of(html: str | None) -> list[tuple[str, int]]:
             end = re.compile(rf"</{re.escape(name)}\b[^>]*>", re.IGNORECASE).search(html, at)
             at = end.end() if end else len(html)
             continue
-        if skipping:
-            if name in ARTICLE and not ends and skipped in ("nav", "head", "header") and not _is_chrome(name, rest, False):
-                skipping = 0  # an unclosed menu does not swallow the article
-            else:
-                skipping += (name == skipped) * (-1 if ends else 1)
-                continue
-        if name in BLOCKS:
-            close()
-        elif name == "br":
-            text.append(" ")
-        if not ends and name not in VOID and not rest.endswith("/>") and _is_chrome(name, rest, article > 0):
+        if skip < 0:
+            if name in BLOCKS:
+                close()
+            elif name == "br":
+                text.append(" ")
+        if ends:
+            if name in BLOCKS or (skip >= 0 and name == opened[skip]):
+                for k in range(len(opened) - 1, -1, -1):
+                    if opened[k] == name:
+                        leave(k)
+                        break
+                    if opened[k] in ARTICLE and name not in ARTICLE and (skip < 0 or k < skip):
+                        break  # a stray closing tag does not end the article
+            continue
+        if opened and (k := _implicit_end(opened, name)) >= 0:
+            leave(k)
+        if skip >= 0 and name in ARTICLE and ARTICLE.isdisjoint(opened[:skip]) and not _is_chrome(name, rest, False):
+            left_out = opened[skip]
+            if left_out not in lacking:
+                lacking[left_out] = left_out in ("nav", "header") or _lacks_end(html, left_out)
+            if lacking[left_out]:
+                leave(skip)  # an unclosed menu or advert does not swallow the article
+        if name in VOID or rest.endswith("/>"):
+            continue
+        if skip < 0 and _is_chrome(name, rest, articles > 0):
             close()
-            skipping, skipped = 1, name
-        elif name in ARTICLE:
-            article = max(0, article + (-1 if ends else 1))
-    if not skipping:
+            skip = len(opened)
+        elif name not in BLOCKS and (skip < 0 or name != opened[skip]):
+            continue
+        opened.append(name)
+        articles += name in ARTICLE
+    if skip < 0:
         text.append(html[at:])
     close()
     return found

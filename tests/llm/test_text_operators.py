@@ -207,6 +207,17 @@ def test_main_text_of_pages(spark):
     assert (texts[5], texts[6], texts[7]) == ("", "", "plain text only")
 
 
+def test_unclosed_notices_do_not_swallow_the_page():
+    texts = lambda html: [t for t, _ in pages.blocks_of(html)]
+    assert texts('<p class="notice">Note<p>Body</p><p>More') == ["Body", "More"]
+    assert texts('<ul><li class="ad">Buy<ul><li>now</ul><li>One</ul>Two') == ["One", "Two"]
+    assert texts('<div><p class="ad">Buy</div>Text') == ["Text"]
+    assert texts('<div><div class="ad">Buy<article>Text</article></div>') == ["Text"]
+    assert texts("<aside>Buy<main>Text</main>") == ["Text"]
+    assert texts("<aside><article>Teaser</article></aside><article>Text</article>") == ["Text"]
+    assert texts('<article>Text<div class="comments"><article>Reply</article></article>') == ["Text"]
+
+
 def test_copies_of_a_page_keep_its_text():
     text = "this article stands at four addresses of the same host"
     assert pages.main_texts([([text], [pages.PLAIN])] * 4) == [text] * 4
