@@ -73,7 +73,9 @@ def _is_chrome(name: str, rest: str, in_article: bool) -> bool:
         return True
     if name in ("body", "html") or "=" not in rest:
         return False
-    words = (w for m in NAMED.findall(rest) for w in re.split(r"[^a-z0-9]+", "".join(m).lower()))
+    words = {w for m in NAMED.findall(rest) for w in re.split(r"[^a-z0-9]+", "".join(m).lower())}
+    if in_article:
+        words.discard("header")  # it holds the article's title
     return not CHROME_NAMES.isdisjoint(words)
 
 

@@ -218,6 +218,11 @@ def test_unclosed_notices_do_not_swallow_the_page():
     assert texts('<article>Text<div class="comments"><article>Reply</article></article>') == ["Text"]
 
 
+def test_an_article_keeps_its_header():
+    html = '<div class="header">Site</div><article><header class="entry-header"><h1>Title</h1>Lead</header><p>Text</article>'
+    assert [t for t, _ in pages.blocks_of(html)] == ["Title", "Lead", "Text"]
+
+
 def test_copies_of_a_page_keep_its_text():
     text = "this article stands at four addresses of the same host"
     assert pages.main_texts([([text], [pages.PLAIN])] * 4) == [text] * 4
