@@ -12,7 +12,9 @@ counts as content even where other pages repeat it.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from array import array
+from collections.abc import Iterable, Iterator
+from hashlib import blake2b
 from html import unescape
 from itertools import groupby
 
@@ -189,16 +191,16 @@ def page_blocks(pages: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays([texts, pa.array([[k for _, k in x] for x in found], pa.list_(pa.int32()))], ["texts", "inside"])
 
 
-def repeated_tokens(tokens: np.ndarray, page: np.ndarray) -> np.ndarray:
-    """Which tokens stand in a passage of ``PASSAGE`` tokens found on ``REPEATED_ON`` pages or more.
+def passages(tokens: np.ndarray, page: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The passages of ``PASSAGE`` tokens within a page, equal ones side by side and sorted by page.
 
+    Returns where each starts, the number of its passage, and whether it is the first on its page.
     Suffixes are ranked by their first 1, 2, 4, ... tokens, each rank from two
     of the last, until the length of a passage; in the suffix array that
     results, equal passages are neighbours.
     """
-    covered = np.zeros(len(tokens), bool)
     if len(tokens) < PASSAGE:
-        return covered
+        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, bool)
     rank = np.unique(tokens, return_inverse=True)[1].astype(np.int64)
     length = 1
     while length < PASSAGE:
@@ -209,57 +211,104 @@ def repeated_tokens(tokens: np.ndarray, page: np.ndarray) -> np.ndarray:
     passage, on = rank[suffixes], page[suffixes]
     new_passage = np.r_[True, passage[1:] != passage[:-1]][: len(suffixes)]
     new_page = new_passage | np.r_[True, on[1:] != on[:-1]][: len(suffixes)]
-    group = np.cumsum(new_passage) - 1
-    starts = suffixes[np.bincount(group, new_page)[group] >= REPEATED_ON] if len(suffixes) else suffixes
-    change = np.zeros(len(tokens) + 1, np.int64)
-    np.add.at(change, starts, 1)
-    np.add.at(change, starts + PASSAGE, -1)
-    return np.cumsum(change[:-1]) > 0
+    return suffixes, np.cumsum(new_passage) - 1, new_page
+
+
+def _stream(pages: Iterable[Iterable[str]]) -> tuple[np.ndarray, np.ndarray, list[str]]:
+    """The tokens of all pages' blocks as codes, the page of each, and the words behind the codes."""
+    codes: dict[str, int] = {}
+    tokens, page = array("q"), array("q")
+    for k, texts in enumerate(pages):
+        for text in texts:
+            words = [codes.setdefault(w, len(codes)) for w in text.split()]
+            tokens.extend(words)
+            page.extend([k] * len(words))
+    return np.array(tokens, np.int64), np.array(page, np.int64), list(codes)
+
+
+def passage_hashes(tokens: np.ndarray, words: list[str], starts: np.ndarray) -> np.ndarray:
+    """A hash of the passage at each start that is the same wherever the passage stands."""
+    of_word = np.array([int.from_bytes(blake2b(w.encode(), digest_size=8).digest()) for w in words], np.uint64)
+    value = np.zeros(len(starts), np.uint64)
+    for j in range(PASSAGE):
+        value = value * np.uint64(0x9E3779B97F4A7C15) + of_word[tokens[starts + j]]
+    return value.view(np.int64)
 
 
-def main_texts(pages: list[tuple[list[str], list[int]]]) -> list[str]:
+def main_texts(pages: list[tuple[list[str], list[int]]], common: Iterable[int] = ()) -> list[str]:
     """The main text of each of a host's pages, given their blocks.
 
+    ``common`` has the hashes of passages known to be boilerplate from other pages of the host.
     Pages with equal blocks count as one page, so copies of an article don't make it boilerplate.
     """
     places: dict[tuple, int] = {}
     place = [places.setdefault((tuple(texts), tuple(kinds)), len(places)) for texts, kinds in pages]
-    found = _distinct_main_texts(list(places))
+    found = _distinct_main_texts(list(places), np.array(common, np.int64))
     return [found[k] for k in place]
 
 
-def _distinct_main_texts(pages: list[tuple[tuple[str, ...], tuple[int, ...]]]) -> list[str]:
-    codes: dict[str, int] = {}
-    tokens, page, block = [], [], []
-    outside = [[not inside for inside in kinds] for _, kinds in pages]
-    for k, (texts, _) in enumerate(pages):
-        for b, text in enumerate(texts):
-            if outside[k][b]:
-                words = [codes.setdefault(w, len(codes)) for w in text.split()]
-                tokens += words
-                page += [k] * len(words)
-                block += [b] * len(words)
-    covered = repeated_tokens(np.array(tokens, np.int64), np.array(page, np.int64))
-    hits: dict[tuple[int, int], list[int]] = {}
-    for k, b, c in zip(page, block, covered.tolist(), strict=True):
-        own = hits.setdefault((k, b), [0, 0])
-        own[0] += c
-        own[1] += 1
-    out = []
-    for k, (texts, kinds) in enumerate(pages):
-        if INSIDE in kinds:
-            kept = [t for t, inside in zip(texts, kinds, strict=True) if inside]
-        else:
-            kept = [t for b, t in enumerate(texts) if hits[k, b][0] < COVERED * hits[k, b][1]]
+def _distinct_main_texts(pages: list[tuple[tuple[str, ...], tuple[int, ...]]], common: np.ndarray) -> list[str]:
+    outside = ([t for t, inside in zip(*x, strict=True) if not inside] for x in pages)
+    tokens, page, words = _stream(outside)
+    starts, passage, new_page = passages(tokens, page)
+    if len(starts):
+        repeated = np.bincount(passage, new_page)[passage] >= REPEATED_ON
+        if len(common):
+            repeated |= np.isin(passage_hashes(tokens, words, starts), common)
+        starts = starts[repeated]
+    change = np.zeros(len(tokens) + 1, np.int64)
+    np.add.at(change, starts, 1)
+    np.add.at(change, starts + PASSAGE, -1)
+    covered = np.cumsum(change[:-1]) > 0
+    out, at = [], 0
+    for texts, kinds in pages:
+        kept = []
+        for text, inside in zip(texts, kinds, strict=True):
+            if not inside:
+                own = text.split()
+                cut = covered[at : at + len(own)]
+                at += len(own)
+                if INSIDE in kinds or cut.sum() >= COVERED * len(own):
+                    text = ""
+            if text:
+                kept.append(text)
         out.append("\n".join(kept))
     return out
 
 
+def _spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each passage of a shard with up to ``REPEATED_ON`` of the pages it stands on."""
+    for (host, shard), group in groupby(rows_of(batches), key=lambda r: (r["host"], r["shard"])):
+        pages = {r["page"]: r["texts"] for r in group}
+        tokens, page, words = _stream(pages.values())
+        starts, passage, new_page = passages(tokens, page)
+        starts, passage = starts[new_page], passage[new_page]
+        first = np.searchsorted(passage, passage)
+        starts = starts[np.arange(len(passage)) - first < REPEATED_ON]
+        names = np.array(list(pages), np.int64)
+        for low in range(0, len(starts), 50_000):
+            some = starts[low : low + 50_000]
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.array([host] * len(some), pa.string()),
+                    pa.array([shard] * len(some), pa.int64()),
+                    pa.array(passage_hashes(tokens, words, some)),
+                    pa.array(names[page[some]]),
+                ],
+                ["host", "shard", "passage", "page"],
+            )
+
+
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The main text of pages that arrive sorted by host and shard."""
+    """The main text of pages that arrive sorted by host and shard, the host's common passages first."""
     for _, group in groupby(rows_of(batches), key=lambda r: (r["host"], r["shard"])):
-        pages = list(group)
-        texts = main_texts([(r["texts"], r["inside"]) for r in pages])
+        common, pages = array("q"), []
+        for r in group:
+            if r["passage"] is None:
+                pages.append(r)
+            else:
+                common.append(r["passage"])
+        texts = main_texts([(r["texts"], r["inside"]) for r in pages], common)
         yield pa.RecordBatch.from_arrays(
             [
                 pa.array([r["page_id"] for r in pages], pa.int64()),
@@ -270,24 +319,43 @@ def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+def _common_passages(placed: DataFrame) -> DataFrame:
+    """``(host, shard, passage)``: what stands on ``REPEATED_ON`` pages of a host, for each shard that has it."""
+    outside = F.filter("texts", lambda t, k: F.get("inside", k) == PLAIN)
+    rows = placed.select("host", "shard", F.xxhash64("texts", "inside").alias("page"), outside.alias("texts"))
+    rows = rows.filter(F.size("texts") > 0).repartition("host", "shard").sortWithinPartitions("host", "shard")
+    spread = rows.mapInArrow(_spread, "host string, shard bigint, passage bigint, page bigint")
+    found = spread.groupBy("host", "passage").agg(F.collect_set("page").alias("on"), F.collect_set("shard").alias("shards"))
+    return found.filter(F.size("on") >= REPEATED_ON).select("host", F.explode("shards").alias("shard"), "passage")
+
+
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """``(page_id, url, text, n_chars)`` for every page; blocks are lines of the text.
 
-    Hosts with many pages are split into shards of some 2,000, each of which
-    shows the host's boilerplate. Pages without a URL count as one host. A
+    Hosts with many pages are split into shards of some 2,000, whose passages
+    are counted together. Pages without a URL count as one host. A
     missing or empty page has an empty text; repeated rows give repeated rows.
     """
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[A-Za-z][A-Za-z0-9+.-]*://([^/:?#]+)", 1))
     rows = pages.select(F.col("page_id").cast("long"), "url", "html", host.alias("host"))
     sizes = rows.groupBy("host").count().filter(F.col("count") > SHARD_PAGES)
     split = stored(sizes.select("host", F.ceil(F.col("count") / SHARD_PAGES).alias("shards")), "hosts")
-    few = split.count() <= BROADCAST_HOSTS
-    read = rows.select("page_id", "url", "host", page_blocks("html").alias("b")).select("page_id", "url", "host", "b.*")
-    placed = read.join(F.broadcast(split) if few else split, "host", "left").withColumn(
-        "shard", F.pmod(F.xxhash64("page_id", "url", F.size("texts")), F.coalesce("shards", F.lit(1)))
+    n_split = split.count()
+    hosts = F.broadcast(split) if n_split <= BROADCAST_HOSTS else split
+
+    def placed(some: DataFrame, how: str) -> DataFrame:
+        read = some.select("page_id", "url", "host", page_blocks("html").alias("b")).select("page_id", "url", "host", "b.*")
+        shard = F.pmod(F.xxhash64("page_id", "url", F.size("texts")), F.coalesce("shards", F.lit(1)))
+        return read.join(hosts, "host", how).withColumn("shard", shard).drop("shards")
+
+    groups = placed(rows, "left").withColumn("passage", F.lit(None).cast("long"))
+    if n_split:
+        common = _common_passages(placed(rows.join(hosts, "host", "left_semi"), "inner"))
+        groups = groups.unionByName(common, allowMissingColumns=True)
+    order = ["host", "shard", F.col("passage").isNull()]
+    found = groups.repartition("host", "shard").sortWithinPartitions(*order).mapInArrow(
+        _extract, "page_id bigint, url string, text string"
     )
-    groups = placed.drop("shards").repartition("host", "shard").sortWithinPartitions("host", "shard")
-    found = groups.mapInArrow(_extract, "page_id bigint, url string, text string")
     return found.withColumn("n_chars", F.length("text").cast("long"))
 
 

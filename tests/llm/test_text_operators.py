@@ -223,6 +223,20 @@ def test_an_article_keeps_its_header():
     assert [t for t, _ in pages.blocks_of(html)] == ["Title", "Lead", "Text"]
 
 
+def test_boilerplate_is_counted_over_a_whole_host(spark, monkeypatch):
+    monkeypatch.setattr(pages, "SHARD_PAGES", 2)
+    notice = "This site is run by a small team of editors in town"
+    own = [" ".join(f"word{k}x{j}" for j in range(12)) for k in range(40)]
+    copied = "this article stands at many addresses of the same host under one name"
+    # Made-up pages: a notice on 4 of 40, one on 2 only, and copies of one page.
+    html = [f"<div>{notice if k < 4 else 'Other ' + notice[::-1] if k < 6 else ''}</div><p>{x}</p>" for k, x in enumerate(own)]
+    rows = [(k, f"http://h.example/{k}", x) for k, x in enumerate([*html, *[f"<p>{copied}</p>"] * 20])]
+    out = pages.extract_main_text(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()
+    texts = {r.page_id: r.text for r in out}
+    rare = ["Other " + notice[::-1] + "\n" + x for x in own[4:6]]
+    assert [texts[k] for k in range(60)] == [*own[:4], *rare, *own[6:], *[copied] * 20]
+
+
 def test_copies_of_a_page_keep_its_text():
     text = "this article stands at four addresses of the same host"
     assert pages.main_texts([([text], [pages.PLAIN])] * 4) == [text] * 4
