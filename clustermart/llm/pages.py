@@ -3,7 +3,7 @@
 Pages are read into blocks of text. Blocks outside a page's article are
 compared across the pages of its host: their tokens are joined into one
 stream, a suffix array brings equal passages together, and passages that stand
-on several pages are boilerplate. Blocks that they cover are removed, unique
+on several pages are boilerplate. They are cut out of the blocks, and unique
 runs stay. Markup that never holds article text, such as menus, forms or
 scripts, is left out in any case, and text inside an explicit article element
 counts as content even where other pages repeat it.
@@ -33,8 +33,6 @@ SHARD_PAGES = 2_000
 PASSAGE = 8
 #: Pages on which a passage must stand to be boilerplate.
 REPEATED_ON = 3
-#: Share of a block's tokens inside repeated passages from which it is removed.
-COVERED = 0.5
 #: Hosts split into shards that are broadcast, at most; more are joined by a shuffle.
 BROADCAST_HOSTS = 200_000
 
@@ -268,8 +266,10 @@ def _distinct_main_texts(pages: list[tuple[tuple[str, ...], tuple[int, ...]]], c
                 own = text.split()
                 cut = covered[at : at + len(own)]
                 at += len(own)
-                if INSIDE in kinds or cut.sum() >= COVERED * len(own):
+                if INSIDE in kinds:
                     text = ""
+                elif cut.any():
+                    text = " ".join(w for w, c in zip(own, cut.tolist(), strict=True) if not c)
             if text:
                 kept.append(text)
         out.append("\n".join(kept))

@@ -237,6 +237,14 @@ def test_boilerplate_is_counted_over_a_whole_host(spark, monkeypatch):
     assert [texts[k] for k in range(60)] == [*own[:4], *rare, *own[6:], *[copied] * 20]
 
 
+def test_repeated_passages_are_cut_out_of_blocks():
+    notice = "This site is run by a small team of editors in town"
+    own = [[f"word{k}x{j}" for j in range(30)] for k in range(4)]
+    few, many = ([" ".join([*x[:2], notice, *x[2:n]]) for x in own] for n in (5, 30))
+    assert pages.main_texts([([x], [pages.PLAIN]) for x in few]) == [" ".join(x[:5]) for x in own]
+    assert pages.main_texts([([x], [pages.PLAIN]) for x in many]) == [" ".join(x) for x in own]
+
+
 def test_copies_of_a_page_keep_its_text():
     text = "this article stands at four addresses of the same host"
     assert pages.main_texts([([text], [pages.PLAIN])] * 4) == [text] * 4
