@@ -266,9 +266,7 @@ def _distinct_main_texts(pages: list[tuple[tuple[str, ...], tuple[int, ...]]], c
                 own = text.split()
                 cut = covered[at : at + len(own)]
                 at += len(own)
-                if INSIDE in kinds:
-                    text = ""
-                elif cut.any():
+                if cut.any():
                     text = " ".join(w for w, c in zip(own, cut.tolist(), strict=True) if not c)
             if text:
                 kept.append(text)

@@ -245,6 +245,15 @@ def test_repeated_passages_are_cut_out_of_blocks():
     assert pages.main_texts([([x], [pages.PLAIN]) for x in many]) == [" ".join(x) for x in own]
 
 
+def test_unique_text_outside_an_article_stays():
+    notice = "This site is run by a small team of editors in town"
+    own = [" ".join(f"word{k}x{j}" for j in range(12)) for k in range(4)]
+    # Made-up pages whose article elements hold teasers only.
+    html = [f"<div>{x}</div><article>Teaser {k}</article><div>{notice}</div>" for k, x in enumerate(own)]
+    blocks = [tuple(zip(*pages.blocks_of(x))) for x in html]
+    assert pages.main_texts(blocks) == [f"{x}\nTeaser {k}" for k, x in enumerate(own)]
+
+
 def test_copies_of_a_page_keep_its_text():
     text = "this article stands at four addresses of the same host"
     assert pages.main_texts([([text], [pages.PLAIN])] * 4) == [text] * 4
