@@ -23,7 +23,8 @@ BASE_KINDS = {"assign": ASSIGN, "access": "AKIA[A-Z0-9]{16,}", "hex": "[0-9a-f]{
 LEAST_VALUE = 6
 
 SYMBOLS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
-RANDOM = "[A-Za-z0-9+/_=-]{20,}"
+LEAST_RANDOM = 20
+RANDOM = f"[A-Za-z0-9+/_=-]{{{LEAST_RANDOM},}}"
 #: Log-likelihood ratio, in nats, from which a string counts as random: in all and per character pair.
 LEAST_RATIO = 15.0
 LEAST_RATIO_PER_PAIR = 0.6
@@ -71,8 +72,8 @@ def fit_markov(samples: DataFrame) -> list[float]:
     return [round(math.log(a / b), 2) for a, b in zip(*rates, strict=True)]
 
 
-def randomness(value: Column, model: list[float]) -> Column:
-    """Whether a string is far likelier random than ordinary."""
+def log_ratio(value: Column, model: list[float]) -> Column:
+    """How much likelier a string is random than ordinary, in nats."""
     table = F.expr(f"cast(split('{','.join(f'{x:g}' for x in model)}', ',') as array<float>)")
     symbols = F.lit(SYMBOLS)
 
@@ -80,12 +81,63 @@ def randomness(value: Column, model: list[float]) -> Column:
         first, second = F.instr(symbols, F.left(pair, F.lit(1))), F.instr(symbols, F.right(pair, F.lit(1)))
         return total + F.get(table, (first - 1) * len(SYMBOLS) + second - 1)
 
-    total = F.aggregate(F.regexp_extract_all(value, F.lit("(?=(..))"), F.lit(1)), F.lit(0.0), add)
-    return total >= F.greatest(F.lit(LEAST_RATIO), LEAST_RATIO_PER_PAIR * F.length(value))
+    return F.aggregate(F.regexp_extract_all(value, F.lit("(?=(..))"), F.lit(1)), F.lit(0.0), add)
+
+
+def randomness(value: Column, model: list[float]) -> Column:
+    """Whether a string is far likelier random than ordinary."""
+    return log_ratio(value, model) >= F.greatest(F.lit(LEAST_RATIO), LEAST_RATIO_PER_PAIR * F.length(value))
+
+
+def _whole(match: Column) -> Column:
+    return F.array(F.struct(F.lit(0).alias("start"), F.length(match).alias("end")))
+
+
+def random_parts(run: Column, model: list[float]) -> Column:
+    """Places ``(start, end)`` of random strings in a run: the whole run, or else neighbouring parts of it.
+
+    Parts end at separators. They are joined while their common ratio rises, so a
+    key with a separator in it stays whole and the words of a path around it are left out.
+    """
+    parts = F.transform(
+        F.regexp_extract_all(run, F.lit("[/_=-]*[^/_=-]+|[/_=-]+"), F.lit(0)),
+        lambda p: F.struct(
+            F.length(p).alias("length"),
+            F.length(F.regexp_extract(p, "^[/_=-]*", 0)).alias("lead"),
+            log_ratio(p, model).alias("ratio"),
+        ),
+    )
+
+    def with_best(s: Column) -> Column:
+        return F.concat(s["found"], F.array(F.struct(s["start"].alias("start"), s["end"].alias("end"))))
+
+    def step(s: Column, p: Column) -> Column:
+        new = (s["total"] <= 0) | (s["total"] <= s["best"] - LEAST_RATIO)
+        total = F.when(new, p["ratio"]).otherwise(s["total"] + p["ratio"])
+        better = new | (total > s["best"])
+        end = s["at"] + p["length"]
+        return F.struct(
+            end.alias("at"),
+            F.when(new, s["at"] + p["lead"]).otherwise(s["start"]).alias("start"),
+            F.when(better, end).otherwise(s["end"]).alias("end"),
+            total.alias("total"),
+            F.when(better, total).otherwise(s["best"]).alias("best"),
+            F.when(new & (s["best"] >= LEAST_RATIO), with_best(s)).otherwise(s["found"]).alias("found"),
+        )
+
+    none = F.expr("cast(array() as array<struct<start:int,end:int>>)")
+    zero = {"at": F.lit(0), "start": F.lit(0), "end": F.lit(0), "total": F.lit(0.0), "best": F.lit(0.0), "found": none}
+    joined = F.aggregate(parts, F.struct(*[v.alias(k) for k, v in zero.items()]), step, with_best)
+
+    def is_secret(x: Column) -> Column:
+        length = x["end"] - x["start"]
+        return (length >= LEAST_RANDOM) & randomness(F.substring(run, x["start"] + 1, length), model)
 
+    return F.when(randomness(run, model), _whole(run)).otherwise(F.filter(joined, is_secret))
 
-def _spans(text: Column, kind: str, rank: int, pattern: str, keep: Callable[[Column], Column] | None = None) -> Column:
-    """Matches of ``pattern`` in code points, those for which ``keep`` holds.
+
+def _spans(text: Column, kind: str, rank: int, pattern: str, places: Callable[[Column], Column] = _whole) -> Column:
+    """Places in the matches of ``pattern``, in code points; by default each whole match.
 
     Gaps and matches alternate in the text, so adding up their lengths gives
     every position in one pass.
@@ -99,11 +151,14 @@ def _spans(text: Column, kind: str, rank: int, pattern: str, keep: Callable[[Col
     def step(s: Column, x: Column) -> Column:
         first = s["at"] + x["gap"]
         end = first + F.coalesce(F.length(x["match"]), F.lit(0))
-        span = F.struct(first.alias("start"), F.lit(rank).alias("rank"), end.alias("end"), F.lit(kind).alias("kind"))
-        wanted = x["match"].isNotNull() & (keep(x["match"]) if keep else F.lit(True))
-        return F.struct(
-            end.alias("at"), F.when(wanted, F.concat(s["found"], F.array(span))).otherwise(s["found"]).alias("found")
+        spans = F.transform(
+            places(x["match"]),
+            lambda w: F.struct(
+                (first + w["start"]).alias("start"), F.lit(rank).alias("rank"), (first + w["end"]).alias("end"), F.lit(kind).alias("kind")
+            ),
         )
+        found = F.when(x["match"].isNotNull(), F.concat(s["found"], spans)).otherwise(s["found"])
+        return F.struct(end.alias("at"), found.alias("found"))
 
     start = F.struct(F.lit(0).cast("long").alias("at"), F.expr(NO_SPANS).alias("found"))
     return F.when(text.rlike(pattern), F.aggregate(parts, start, step, lambda s: s["found"])).otherwise(F.expr(NO_SPANS))
@@ -117,13 +172,26 @@ def with_secrets(documents: DataFrame, model: list[float], name: str, text_col:
     overlap another. A missing text has none.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
-    keep = {"assign": lambda match: F.length(F.regexp_extract(match, ASSIGN, 1)) >= LEAST_VALUE}
-    base = [_spans(text, kind, k, p, keep.get(kind)) for k, (kind, p) in enumerate(BASE_KINDS.items())]
-    random = _spans(text, "random", len(BASE_KINDS), RANDOM, lambda match: randomness(match, model))
-    known = fresh_name(documents, "known_secrets")
-    found = documents.withColumn(known, F.concat(*base))
-    new = F.filter(random, lambda r: ~F.exists(F.col(known), lambda b: (b["start"] < r["end"]) & (r["start"] < b["end"])))
-    return found.withColumn(name, F.array_sort(F.concat(F.col(known), new))).drop(known)
+    long_enough = lambda match: F.length(F.regexp_extract(match, ASSIGN, 1)) >= LEAST_VALUE
+    places = {"assign": lambda match: F.filter(_whole(match), lambda _: long_enough(match))}
+    base = [_spans(text, kind, k, p, places.get(kind, _whole)) for k, (kind, p) in enumerate(BASE_KINDS.items())]
+    known, rest = fresh_name(documents, "known_secrets"), fresh_name(documents, "text_without_known")
+    found = documents.withColumn(known, F.array_sort(F.concat(*base))).withColumn(rest, blanked(text, F.col(known)))
+    random = _spans(F.col(rest), "random", len(BASE_KINDS), RANDOM, lambda match: random_parts(match, model))
+    return found.withColumn(name, F.array_sort(F.concat(F.col(known), random))).drop(known, rest)
+
+
+def blanked(text: Column, spans: Column) -> Column:
+    """The text with spaces in place of the spans, so that all other places stay."""
+
+    def step(s: Column, x: Column) -> Column:
+        gap = F.substring(text, (s["at"] + 1).cast("int"), (x["start"] - s["at"]).cast("int"))
+        blank = F.repeat(F.lit(" "), (x["end"] - F.greatest(s["at"], x["start"])).cast("int"))
+        return F.struct(F.greatest(s["at"], x["end"]).alias("at"), F.concat(s["parts"], F.array(gap, blank)).alias("parts"))
+
+    start = F.struct(F.lit(0).cast("long").alias("at"), F.expr("cast(array() as array<string>)").alias("parts"))
+    rest = lambda s: F.concat(F.array_join(s["parts"], ""), F.substring(text, (s["at"] + 1).cast("int"), F.length(text)))
+    return F.when(F.size(spans) > 0, F.aggregate(spans, start, step, rest)).otherwise(text)
 
 
 def masked(text: Column, spans: Column) -> Column:

@@ -117,6 +117,18 @@ def test_secrets_match_python_patterns(spark):
     assert masked[0].text == ODD[0] and masked[2].text is None
 
 
+def test_secrets_at_the_end_of_paths_and_beside_others(spark):
+    # Made-up credentials.
+    key, access = "Zq8Rk2Lw9Xv4Tn7Bj3Hd6Gs1", "AKIA" + "Q7ZP" * 4
+    words = "ordinary words make up identifiers of many kinds in running text"
+    path = "/".join(words.split() * 2)
+    texts = [f"see {path}/{key}", f"é {path}/{key}/{path} end", f"{access}/{key}", f"{path}/{path}"]
+    model = secrets.fit_markov(secrets.training_samples(documents(spark, [words] * 40)))
+    rows = secrets.with_secrets(documents(spark, texts), model, "found").select("text", "found").collect()
+    found = [[(s.kind, r.text[s.start : s.end].strip("/")) for s in r.found] for r in rows]
+    assert found == [[("random", key)], [("random", key)], [("access", access), ("random", key)], []]
+
+
 def test_toxicity_learns_from_labels_and_scores_odd_rows(spark, sf_mid):
     labels = spark.read.parquet(f"{sf_mid}/labels.parquet").toPandas()
     scored = toxicity.document_toxicity(spark, sf_mid).toPandas().merge(labels, on="doc_id")
