@@ -30,6 +30,21 @@ def as_bytes(texts: pa.Array, step: int = 256) -> Iterator[bytes | None]:
         yield from texts.slice(low, step).cast(pa.large_binary()).to_pylist()
 
 
+def text_blocks(texts: pa.Array, size: int = 1 << 20) -> Iterator[list[bytes]]:
+    """The texts as UTF-8 bytes, missing ones as empty, in lists of about ``size`` bytes; a longer text stands alone."""
+    block: list[bytes] = []
+    total = 0
+    for text in as_bytes(texts):
+        text = text or b""
+        if block and total + len(text) > size:
+            yield block
+            block, total = [], 0
+        block.append(text)
+        total += len(text)
+    if block:
+        yield block
+
+
 def rows_of(batches: Iterable[pa.RecordBatch], step: int = 256) -> Iterator[dict]:
     """The rows of Arrow batches, few at a time."""
     for batch in batches:
