@@ -103,6 +103,17 @@ def has_wanted_entry(features: Sequence[FeatureSpec] = FEATURES, array_col: str
     )
 
 
+def has_entry(array_col: str, name: str) -> Column:
+    """Whether the row's array holds a non-NULL element named exactly ``name``."""
+    return F.coalesce(F.array_contains(F.col(array_col).getField("name"), F.lit(name)), F.lit(False))
+
+
+def first_entry(array_col: str, name: str, value_field: str = "100g") -> Column:
+    """The value, as double, of the row's first element named exactly ``name``; NULL without one."""
+    values = F.col(array_col).getField(value_field)
+    return F.get(values, F.array_position(F.col(array_col).getField("name"), F.lit(name)) - 1).try_cast("double")
+
+
 def pivot_newest(
     entries: DataFrame,
     key: str = "code",

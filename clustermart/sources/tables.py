@@ -34,6 +34,7 @@ LOG_SCHEMA = T.StructType(
         T.StructField("note", T.StringType()),
         T.StructField("applied", T.ArrayType(T.StringType())),
         T.StructField("committed_at", T.StringType()),
+        T.StructField("parts", T.MapType(T.StringType(), T.StringType())),
     ]
 )
 
@@ -90,8 +91,17 @@ def applied_markers(spark: SparkSession, root: str) -> set[str]:
     return {r.m for r in rows}
 
 
-def _append_log(spark: SparkSession, root: str, version: int, data: str, fmt: str, note: str, applied: Iterable[str]) -> None:
-    row = (version, data, fmt, note, list(applied), dt.datetime.now(dt.timezone.utc).isoformat())
+def _append_log(
+    spark: SparkSession,
+    root: str,
+    version: int,
+    data: str,
+    fmt: str,
+    note: str,
+    applied: Iterable[str],
+    parts: dict[str, str] | None = None,
+) -> None:
+    row = (version, data, fmt, note, list(applied), dt.datetime.now(dt.timezone.utc).isoformat(), parts)
     spark.createDataFrame([row], LOG_SCHEMA).coalesce(1).write.mode("append").json(f"{root}/_log")
 
 
@@ -110,9 +120,16 @@ def log_version(
     fmt: str,
     note: str = "",
     applied: Iterable[str] = (),
+    parts: dict[str, str] | None = None,
 ) -> None:
-    """Make a completely written version the current one."""
-    _append_log(spark, root, version, data, fmt, note, applied)
+    """Make a completely written version the current one; ``parts`` are the folders of a table split by key."""
+    _append_log(spark, root, version, data, fmt, note, applied, parts)
+
+
+def current_parts(spark: SparkSession, root: str) -> dict[str, str]:
+    """The folder of each part of a table split by key; none before its first commit."""
+    current = _current(spark, root)
+    return {} if current is None else current.parts or {}
 
 
 def commit_version(

@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ["food_products", "keyed_products", "cluster_batches", "initial_centres", "events", "embeddings"]
+TABLES = ["food_products", "keyed_products", "revisioned_products", "cluster_batches", "initial_centres", "events", "embeddings"]
 
 
 def duck(base_dir: str) -> duckdb.DuckDBPyConnection:
