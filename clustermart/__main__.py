@@ -18,7 +18,7 @@ from pyspark.sql import SparkSession
 
 from clustermart.plans.stages import ingest, prepare, publish_predictions, run_pipeline, score, train
 from clustermart.sources import replace_parquet, scan_keyed_table
-from clustermart.spec import FEATURE_COLUMNS, MAX_ITER, MAX_K, MIN_K, SEED, TOLERANCE, PipelineConfig
+from clustermart.spec import MAX_ITER, MAX_K, MIN_K, SEED, TOLERANCE, WANTED_NAMES, PipelineConfig, features_named
 
 
 def parse(argv: list[str] | None = None) -> argparse.Namespace:
@@ -33,7 +33,8 @@ def parse(argv: list[str] | None = None) -> argparse.Namespace:
     p.add_argument("--max-k", type=int, default=MAX_K)
     p.add_argument("--max-iter", type=int, default=MAX_ITER)
     p.add_argument("--tolerance", type=float, default=TOLERANCE)
-    p.add_argument("--features", nargs="+", choices=FEATURE_COLUMNS, default=FEATURE_COLUMNS, help="columns to cluster on")
+    p.add_argument("--nutrients", nargs="+", default=WANTED_NAMES, help="nutriments to read and keep; the same for every stage")
+    p.add_argument("--features", nargs="+", help="columns to cluster on; those of all nutrients by default")
     return p.parse_args(argv)
 
 
@@ -50,7 +51,8 @@ def main(argv: list[str] | None = None) -> None:
         max_k=args.max_k,
         max_iter=args.max_iter,
         tolerance=args.tolerance,
-        features=tuple(args.features),
+        nutrients=features_named(args.nutrients),
+        features=tuple(args.features) if args.features else None,
     )
     spark = SparkSession.builder.appName(f"clustermart-{args.stage}").getOrCreate()
     try:
@@ -59,9 +61,10 @@ def main(argv: list[str] | None = None) -> None:
         if args.stage == "all":
             run_pipeline(spark, config)
         elif args.stage == "ingest":
-            ingest(spark, spark.read.parquet(config.source_path), config.raw_table, config.row_cap, config.seed)
+            source = spark.read.parquet(config.source_path)
+            ingest(spark, source, config.raw_table, config.row_cap, config.seed, config.nutrients)
         elif args.stage == "prepare":
-            prepare(spark, config.raw_table, config.model_input_path, config.row_cap, config.seed)
+            prepare(spark, config.raw_table, config.model_input_path, config.row_cap, config.seed, features=config.nutrients)
         elif args.stage == "train":
             train(
                 spark,
@@ -74,13 +77,14 @@ def main(argv: list[str] | None = None) -> None:
                 config.seed,
                 config.max_iter,
                 config.tolerance,
-                config.features,
+                config.features or [f.column for f in config.nutrients],
             )
         elif args.stage == "score":
             products = scan_keyed_table(spark, config.raw_table)
-            replace_parquet(spark, config.predictions_path, score(spark, config.model_path, products), note="scores")
+            scores = score(spark, config.model_path, products, config.nutrients)
+            replace_parquet(spark, config.predictions_path, scores, note="scores")
         else:
-            publish_predictions(spark, config.predictions_path, config.clusters_table)
+            publish_predictions(spark, config.predictions_path, config.clusters_table, config.nutrients)
     finally:
         spark.stop()
 

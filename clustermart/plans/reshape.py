@@ -9,6 +9,8 @@ then highest rev), its first such entry in array order.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,7 +25,7 @@ from clustermart.operators.reshape import (
 from clustermart.plans.common import food_products
 from clustermart.session import run_dir
 from clustermart.sources import write_rows
-from clustermart.spec import FEATURES
+from clustermart.spec import FEATURES, FeatureSpec
 
 REVISION = ["code", "rev", "last_modified_t"]
 
@@ -155,10 +157,10 @@ def _valid_source(spark: SparkSession, base_dir: str) -> DataFrame:
     return filter_valid_key(food_products(spark, base_dir))
 
 
-def newest_nutrient_rows(source: DataFrame) -> DataFrame:
+def newest_nutrient_rows(source: DataFrame, features: Sequence[FeatureSpec] = FEATURES) -> DataFrame:
     """One wide row per valid code with a wanted entry, each nutrient from its newest record."""
-    entries = wanted_entries(filter_valid_key(source), REVISION)
-    return pivot_newest(entries)
+    entries = wanted_entries(filter_valid_key(source), REVISION, features)
+    return pivot_newest(entries, features=features)
 
 
 def invalid_code_rows_of(source: DataFrame) -> DataFrame:

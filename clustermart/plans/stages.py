@@ -40,7 +40,7 @@ from clustermart.operators.kmeans import (
 from clustermart.operators.sampling import sample_capped
 from clustermart.plans.common import food_products, keyed_products, spread
 from clustermart.plans.reshape import newest_nutrient_rows
-from clustermart.session import run_dir
+from clustermart.session import run_dir, table_path
 from clustermart.sources import (
     adopt_dataset,
     create_keyed_table,
@@ -50,14 +50,36 @@ from clustermart.sources import (
     upsert_keyed_table,
     write_metrics,
 )
-from clustermart.spec import FEATURE_COLUMNS, MAX_ITER, MAX_K, MIN_K, ROW_CAP, SEED, TOLERANCE, PipelineConfig
+from clustermart.spec import (
+    FEATURE_COLUMNS,
+    FEATURES,
+    LABEL_NUTRIENTS,
+    MAX_ITER,
+    MAX_K,
+    MIN_K,
+    ROW_CAP,
+    SEED,
+    TOLERANCE,
+    FeatureSpec,
+    PipelineConfig,
+    features_named,
+)
 
 log = logging.getLogger(__name__)
 
-PRODUCT_TABLE_SCHEMA = T.StructType(
-    [T.StructField("code", T.StringType())] + [T.StructField(c, T.DoubleType()) for c in FEATURE_COLUMNS]
-)
-CLUSTER_TABLE_SCHEMA = T.StructType(PRODUCT_TABLE_SCHEMA.fields + [T.StructField(PREDICTION, T.IntegerType())])
+
+def product_schema(features: Sequence[FeatureSpec] = FEATURES) -> T.StructType:
+    """The keyed product table: the code and one column per feature."""
+    return T.StructType([T.StructField("code", T.StringType()), *(T.StructField(f.column, T.DoubleType()) for f in features)])
+
+
+def cluster_schema(features: Sequence[FeatureSpec] = FEATURES) -> T.StructType:
+    """The keyed cluster table: the product's columns and its cluster."""
+    return T.StructType([*product_schema(features), T.StructField(PREDICTION, T.IntegerType())])
+
+
+PRODUCT_TABLE_SCHEMA = product_schema()
+CLUSTER_TABLE_SCHEMA = cluster_schema()
 
 
 def _count_rows(df: DataFrame, name: str) -> tuple[DataFrame, Observation]:
@@ -71,6 +93,7 @@ def ingest(
     table_root: str,
     row_cap: int | None = None,
     seed: int = SEED,
+    features: Sequence[FeatureSpec] = FEATURES,
 ) -> dict[str, int]:
     """Reshape nested records into wide rows and upsert them into the keyed product table.
 
@@ -78,14 +101,15 @@ def ingest(
     ``row_cap`` codes qualify, exactly ``row_cap`` of them are kept, chosen by
     a seeded hash of the code. Returns the source and written row counts.
     """
-    create_keyed_table(spark, table_root, PRODUCT_TABLE_SCHEMA)
+    schema = product_schema(features)
+    create_keyed_table(spark, table_root, schema)
     # One row per product, far smaller than the records: kept so that counting
     # it for the cap and writing it do not reshape the records twice.
-    wide = newest_nutrient_rows(source).persist(StorageLevel.MEMORY_AND_DISK)
+    wide = newest_nutrient_rows(source, features).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         capped = sample_capped(wide, row_cap, seed, key="code")
         counted, obs = _count_rows(capped, "ingest_written")
-        upsert_keyed_table(spark, table_root, counted.select(*PRODUCT_TABLE_SCHEMA.fieldNames()), note="ingest")
+        upsert_keyed_table(spark, table_root, counted.select(*schema.fieldNames()), note="ingest")
         written = int(obs.get["rows"])
     finally:
         wide.unpersist()
@@ -95,14 +119,14 @@ def ingest(
 
 
 def model_input(
-    raw: DataFrame, row_cap: int | None = None, seed: int = SEED
+    raw: DataFrame, row_cap: int | None = None, seed: int = SEED, features: Sequence[FeatureSpec] = FEATURES
 ) -> tuple[DataFrame, dict[str, int], DataFrame]:
     """Clean a keyed table and cap it by seeded sampling.
 
     Returns the sampled rows, the raw and cleaned counts, and the persisted
     cleaned rows they are drawn from, which the caller unpersists when done.
     """
-    cleaned = clean(raw).persist(StorageLevel.MEMORY_AND_DISK)
+    cleaned = clean(raw, features=features).persist(StorageLevel.MEMORY_AND_DISK)
     n_clean = cleaned.count()
     sample = sample_capped(cleaned, row_cap, seed, key="code", count=n_clean)
     return sample, {"raw": raw.count(), "cleaned": n_clean}, cleaned
@@ -115,14 +139,15 @@ def prepare(
     row_cap: int | None = None,
     seed: int = SEED,
     raw: DataFrame | None = None,
+    features: Sequence[FeatureSpec] = FEATURES,
 ) -> dict[str, int]:
     """Clean the keyed product table, cap it, and replace the model-input dataset.
 
     Returns the raw, cleaned and sampled row counts.
     """
     if raw is None:
-        raw = scan_keyed_table(spark, table_root, PRODUCT_TABLE_SCHEMA)
-    sample, counts, cleaned = model_input(raw, row_cap, seed)
+        raw = scan_keyed_table(spark, table_root, product_schema(features))
+    sample, counts, cleaned = model_input(raw, row_cap, seed, features)
     try:
         counted, obs = _count_rows(sample, "prepare_sampled")
         replace_parquet(spark, model_input_path, counted, note="model input")
@@ -164,7 +189,7 @@ def train(
     Fails on NULL or NaN features, on empty input and when no model wins.
     """
     stored = read_current(spark, model_input_path)
-    columns = [c for c in stored.columns if c in {*FEATURE_COLUMNS, *features}]
+    columns = [f.name for f in stored.schema if f.name in features or f.dataType == T.DoubleType()]
     scaled, asm, scaler = prepare_features(spread(stored.select("code", *columns)), features)
     scaled = scaled.persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -181,16 +206,20 @@ def train(
     return TrainResult(best.k, candidates, model_path, metrics_path, predictions_path)
 
 
-def score(spark: SparkSession, model_path: str, products: DataFrame) -> DataFrame:
+def score(spark: SparkSession, model_path: str, products: DataFrame, features: Sequence[FeatureSpec] = FEATURES) -> DataFrame:
     """Assign every product fit for clustering to a cluster of the saved model; nothing is trained."""
-    rows = filter_ranges(products).select("code", *FEATURE_COLUMNS)
-    return project_predictions(load_model(spark, model_path).transform(rows), "code", FEATURE_COLUMNS)
+    columns = [f.column for f in features]
+    rows = filter_ranges(products, features).select("code", *columns)
+    return project_predictions(load_model(spark, model_path).transform(rows), "code", columns)
 
 
-def publish_predictions(spark: SparkSession, predictions_path: str, table_root: str) -> dict[str, int]:
+def publish_predictions(
+    spark: SparkSession, predictions_path: str, table_root: str, features: Sequence[FeatureSpec] = FEATURES
+) -> dict[str, int]:
     """Upsert a predictions dataset into the keyed cluster table; returns the rows read."""
-    predictions = read_current(spark, predictions_path).select(*CLUSTER_TABLE_SCHEMA.fieldNames())
-    create_keyed_table(spark, table_root, CLUSTER_TABLE_SCHEMA)
+    schema = cluster_schema(features)
+    predictions = read_current(spark, predictions_path).select(*schema.fieldNames())
+    create_keyed_table(spark, table_root, schema)
     counted, obs = _count_rows(predictions, "publish_read")
     upsert_keyed_table(spark, table_root, counted.dropDuplicates(["code"]), note="publish")
     counts = {"predictions": int(obs.get["rows"])}
@@ -222,8 +251,11 @@ def run_pipeline(spark: SparkSession, config: PipelineConfig) -> DataFrame:
     The row counts of every stage are appended to ``<work_dir>/stage_counts``.
     """
     source = spark.read.parquet(config.source_path)
-    counts = {f"ingest_{k}": v for k, v in ingest(spark, source, config.raw_table, config.row_cap, config.seed).items()}
-    prepared = prepare(spark, config.raw_table, config.model_input_path, config.row_cap, config.seed)
+    read = ingest(spark, source, config.raw_table, config.row_cap, config.seed, config.nutrients)
+    counts = {f"ingest_{k}": v for k, v in read.items()}
+    prepared = prepare(
+        spark, config.raw_table, config.model_input_path, config.row_cap, config.seed, features=config.nutrients
+    )
     counts.update({f"prepare_{k}": v for k, v in prepared.items()})
     train(
         spark,
@@ -236,12 +268,12 @@ def run_pipeline(spark: SparkSession, config: PipelineConfig) -> DataFrame:
         config.seed,
         config.max_iter,
         config.tolerance,
-        config.features,
+        config.features or [f.column for f in config.nutrients],
     )
-    published = publish_predictions(spark, config.predictions_path, config.clusters_table)
+    published = publish_predictions(spark, config.predictions_path, config.clusters_table, config.nutrients)
     counts.update({f"publish_{k}": v for k, v in published.items()})
     record_counts(spark, f"{config.work_dir}/stage_counts", counts)
-    return scan_keyed_table(spark, config.clusters_table, CLUSTER_TABLE_SCHEMA)
+    return scan_keyed_table(spark, config.clusters_table, cluster_schema(config.nutrients))
 
 
 # Jobs over a data folder.
@@ -339,12 +371,16 @@ def sweep_k_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def run_all_stages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Run ingest, prepare, train and publish from the product records to the cluster table."""
-    from clustermart.session import table_path
-
     config = PipelineConfig(source_path=table_path(base_dir, "food_products"), work_dir=run_dir(spark, "pipeline"))
     return run_pipeline(spark, config)
 
 
+def cluster_by_label_nutrients(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Run all stages on the four nutrients that front-of-pack labels rate, instead of the usual five features."""
+    source, work = table_path(base_dir, "food_products"), run_dir(spark, "label_nutrients")
+    return run_pipeline(spark, PipelineConfig(source, work, nutrients=features_named(LABEL_NUTRIENTS)))
+
+
 def create_product_tables(spark: SparkSession, base_dir: str) -> DataFrame:
     """Make sure the keyed product and cluster tables exist, leaving existing rows untouched.
 
@@ -352,8 +388,6 @@ def create_product_tables(spark: SparkSession, base_dir: str) -> DataFrame:
     registered as such without copying; the cluster table is created empty.
     Returns the product table's rows afterwards.
     """
-    from clustermart.session import table_path
-
     work = run_dir(spark, "tables")
     products, clusters = f"{work}/product_raw", f"{work}/product_clusters"
     adopt_dataset(spark, products, table_path(base_dir, "keyed_products"), note="existing product table")

@@ -6,6 +6,7 @@ scaling and clustering always agree on names, order and bounds.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 
@@ -28,6 +29,16 @@ FEATURES: tuple[FeatureSpec, ...] = (
     FeatureSpec("sugars", "sugars", 0.0, 100.0),
 )
 
+# The nutrients that front-of-pack labels rate.
+LABEL_NUTRIENTS = ("fat", "saturated-fat", "sugars", "salt")
+
+
+def features_named(names: Sequence[str]) -> tuple[FeatureSpec, ...]:
+    """The features of nutriments with these names; any but energy is given in grams per 100 g, from 0 to 100."""
+    known = {f.source_name: f for f in FEATURES}
+    return tuple(known.get(n) or FeatureSpec(n, n.replace("-", "_"), 0.0, 100.0) for n in names)
+
+
 FEATURE_COLUMNS: tuple[str, ...] = tuple(f.column for f in FEATURES)
 WANTED_NAMES: tuple[str, ...] = tuple(f.source_name for f in FEATURES)
 KEY = "code"
@@ -44,7 +55,11 @@ OVERSAMPLING = 1.2
 
 @dataclass(frozen=True)
 class PipelineConfig:
-    """Settings of the four batch stages; paths are chosen by the caller."""
+    """Settings of the four batch stages; paths are chosen by the caller.
+
+    ``nutrients`` are read, cleaned and kept; clusters are formed on the columns
+    in ``features``, by default on all of them.
+    """
 
     source_path: str
     work_dir: str
@@ -54,7 +69,8 @@ class PipelineConfig:
     max_k: int = MAX_K
     max_iter: int = MAX_ITER
     tolerance: float = TOLERANCE
-    features: tuple[str, ...] = FEATURE_COLUMNS
+    nutrients: tuple[FeatureSpec, ...] = FEATURES
+    features: tuple[str, ...] | None = None
 
     @property
     def raw_table(self) -> str:
