@@ -32,12 +32,17 @@ SIMILARITY = 0.8
 RECALL = 0.995
 DEPTH = 3
 RUNS = math.ceil(math.log(1 - RECALL) / math.log(1 - SIMILARITY**DEPTH))
-#: Sets compared with each other at once; larger branches are compared block by block.
+#: Sets up to which a branch is not split further.
 BUCKET = 256
+#: Sets compared with each other at once. Near copies can't be told apart by splitting; where more of them
+#: stay together, each pair of blocks is a comparison of its own, so a set is sent once per block.
+BLOCK = 8_192
+#: Rows of a comparison whose results are worked out at once.
+STEP_ROWS = 1_024
 #: Ids that are broadcast to pick out rows, at most; more are joined by a shuffle.
 BROADCAST_IDS = 1_000_000
 #: Tokens of which one step of a comparison holds the incidence matrix.
-STEP_TOKENS = 8_192
+STEP_TOKENS = 2_048
 
 _RANDOM = np.random.default_rng(20)
 WORD_FACTORS = _RANDOM.integers(1 << 60, 1 << 62, SHINGLE).astype(np.uint64) | np.uint64(1)
@@ -118,7 +123,7 @@ def _branches(sets: DataFrame) -> DataFrame:
 def _to_compare(branches: DataFrame) -> DataFrame:
     """Members of every branch that no earlier run covers, with all their branches and their block.
 
-    A branch of more than ``BUCKET`` sets is cut into blocks, and each pair of
+    A branch of more than ``BLOCK`` sets is cut into blocks, and each pair of
     blocks is a comparison of its own.
     """
     own = [F.max(F.when(F.col("run") == r, F.col("bucket"))).alias(f"b{r}") for r in range(RUNS)]
@@ -129,7 +134,7 @@ def _to_compare(branches: DataFrame) -> DataFrame:
         there = F.get("all", F.lit(r))
         covered |= (F.max("run") > r) & (F.min(there) == F.max(there)) & (F.count(there) == F.count("*"))
     needed = members.groupBy("bucket").agg(F.count("*").alias("n"), F.coalesce(covered, F.lit(False)).alias("covered"))
-    needed = needed.filter("n > 1 and not covered").select("bucket", F.ceil(F.when(F.col("n") > BUCKET, F.col("n") * 2 / BUCKET).otherwise(1)).alias("blocks"))
+    needed = needed.filter("n > 1 and not covered").select("bucket", F.ceil(F.when(F.col("n") > BLOCK, F.col("n") * 2 / BLOCK).otherwise(1)).alias("blocks"))
     work = members.join(needed, "bucket")
     work = work.withColumn("block", F.pmod(F.xxhash64("set_id"), "blocks"))
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
@@ -140,49 +145,55 @@ def _to_compare(branches: DataFrame) -> DataFrame:
     )
 
 
-def overlaps(sets: list[np.ndarray]) -> np.ndarray:
-    """How many tokens each pair of sets shares."""
+def overlaps(sets: list[np.ndarray]) -> Iterator[tuple[slice, np.ndarray]]:
+    """For some sets at a time, how many tokens each of them shares with every set."""
     sizes = np.array([len(s) for s in sets])
-    values, column, seen = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    _, column, seen = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     row = np.repeat(np.arange(len(sets)), sizes)
     shared = seen[column] > 1
     column = (np.cumsum(seen > 1) - 1)[column[shared]]
     row = row[shared]
     order = np.argsort(column, kind="stable")
     column, row = column[order], row[order]
-    total = np.zeros((len(sets), len(sets)), np.float32)
-    for low in range(0, int(column[-1]) + 1 if len(column) else 0, STEP_TOKENS):
-        a, b = np.searchsorted(column, [low, low + STEP_TOKENS])
-        part = np.zeros((len(sets), int(column[b - 1]) - low + 1), np.float32)
-        part[row[a:b], column[a:b] - low] = 1
-        total += part @ part.T
-    return total
+    for first in range(0, len(sets), STEP_ROWS):
+        some = slice(first, first + STEP_ROWS)
+        total = np.zeros((len(sets[some]), len(sets)), np.float32)
+        for low in range(0, int(column[-1]) + 1 if len(column) else 0, STEP_TOKENS):
+            a, b = np.searchsorted(column, [low, low + STEP_TOKENS])
+            part = np.zeros((len(sets), int(column[b - 1]) - low + 1), np.float32)
+            part[row[a:b], column[a:b] - low] = 1
+            total += part[some] @ part.T
+        yield some, total
 
 
 def _compare(members: list[dict]) -> Iterator[tuple[bytes, bytes, int]]:
     """Per set with a partner: the smallest set of its group here, and its partners first met here."""
     sets = [np.frombuffer(m["tokens"], np.uint32) for m in members]
     sizes = np.array([len(s) for s in sets], float)
-    common = overlaps(sets)
-    linked = common >= SIMILARITY * (sizes[:, None] + sizes[None, :] - common) - 1e-6
-    np.fill_diagonal(linked, False)
-    if members[0]["across"]:
-        block = np.array([m["block"] for m in members])
-        linked &= block[:, None] != block[None, :]
+    block = np.array([m["block"] for m in members]) if members[0]["across"] else None
+    earlier = [np.array([m["all"][r] or 0 for m in members]) for r in range(members[0]["run"])]
+    copies = np.array([m["copies"] for m in members])
+    linked = np.zeros((len(sets), len(sets)), bool)
+    degree = np.zeros(len(sets), np.int64)
+    for some, common in overlaps(sets):
+        close = common >= SIMILARITY * (sizes[some, None] + sizes[None, :] - common) - 1e-6
+        close[np.arange(len(close)), np.arange(len(close)) + some.start] = False
+        if block is not None:
+            close &= block[some, None] != block[None, :]
+        linked[some] = close
+        new = close.copy()
+        for there in earlier:
+            new &= (there[some, None] != there[None, :]) | (there[some] == 0)[:, None]
+        degree[some] = [copies[row].sum() for row in new]
     if not linked.any():
         return
-    run = members[0]["run"]
-    known = np.zeros_like(linked)
-    for r in range(run):
-        there = np.array([m["all"][r] or 0 for m in members])
-        known |= (there[:, None] == there[None, :]) & (there != 0)[:, None]
-    copies = np.array([m["copies"] for m in members])
-    degree = (linked & ~known) @ copies
     ids = [m["set_id"] for m in members]
     root = np.argsort(np.argsort(np.array([x.hex() for x in ids])))
     names = sorted(ids)
     while True:
-        least = np.minimum(root, np.where(linked, root[None, :], len(ids)).min(axis=1))
+        least = root.copy()
+        for i in np.flatnonzero(linked.any(axis=1)):
+            least[i] = min(root[i], root[linked[i]].min())
         if (least == root).all():
             break
         root = least
