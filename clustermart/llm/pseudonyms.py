@@ -9,6 +9,8 @@ key to be recovered.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,9 +18,14 @@ from clustermart.llm.common import fresh_name
 from clustermart.session import table_path
 
 ROUNDS = 10
+KEY_SETTING = "spark.clustermart.pseudonymKey"
 
-# What is looked for, in the order in which alternatives are tried at each place.
-EMAIL = r"[A-Za-z0-9][A-Za-z0-9._%+-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}"
+# What is looked for, in the order in which alternatives are tried at each place. An address begins where its run of
+# characters does, after some signs at most, and no group repeats without bound: long words then take linear time.
+EMAIL = (
+    r"(?<![A-Za-z0-9])(?<=(?:^|[^A-Za-z0-9._%+-])[._%+-]{0,8})[A-Za-z0-9][A-Za-z0-9._%+-]*+"
+    r"@[A-Za-z0-9-][A-Za-z0-9.-]*\.[A-Za-z]{2,}"
+)
 ADDRESS = r"(?<![0-9.])(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?![0-9]|\.[0-9])"
 DATE = r"(?<![0-9-])(?:19|20)[0-9]{2}-[0-9]{2}-[0-9]{2}(?![0-9-])"
 SOCIAL = r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])"
@@ -31,6 +38,9 @@ PHONE = (
     r"|\+[0-9]{1,3}[ -]?\(?[0-9]{2,4}\)?(?:[ -]?[0-9]{2,4}){2,3}(?![0-9])"
 )
 
+# Country codes by their first digits; all others have three.
+COUNTRY = r"^\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[0-9]{3})"
+
 # Digits per group of card numbers. Which groups of a longer run of digits are a card is decided by their check digit.
 CARD = "[0-9]{13,19}|" + "|".join(
     "[ -]".join("[0-9]{%s}" % n for n in sizes)
@@ -168,8 +178,8 @@ def _date(value: Column, key: str) -> Column:
 
 
 def _number(value: Column, key: str, name: str) -> Column:
-    """Other digits in the same punctuation; a leading country code stays."""
-    country = F.regexp_extract(value, r"^\+[0-9]{1,3}(?=[ (-])", 0)
+    """Other digits in the same punctuation, the same however a number is written; a country code stays."""
+    country = F.regexp_extract(value, COUNTRY, 0)
     rest = F.substring(value, F.length(country) + 1, F.length(value))
     return F.concat(country, refilled(rest, permuted_digits(F.regexp_replace(rest, "[^0-9]", ""), key, name)))
 
@@ -227,8 +237,13 @@ def with_pseudonyms(documents: DataFrame, key: str, name: str, text_col: str = "
     )
 
 
-def pseudonymised_documents(spark, data_dir: str, key: str = "corpus-release-1") -> DataFrame:
-    """Every document with its personal data replaced, and how many values were."""
+def pseudonymised_documents(spark, data_dir: str) -> DataFrame:
+    """Every document with its personal data replaced, and how many values were.
+
+    The key is the session's setting ``spark.clustermart.pseudonymKey``. Without
+    it each run has a new random key, so its pseudonyms can't be undone or linked to other runs.
+    """
+    key = spark.conf.get(KEY_SETTING, None) or secrets.token_hex(16)
     documents = spark.read.parquet(table_path(data_dir, "documents")).select("doc_id", "text")
     found = with_pseudonyms(documents, key, fresh_name(documents, "found"))
     changed = F.filter("found", lambda p: p["value"] != p["pseudonym"])
