@@ -31,20 +31,35 @@ LEAST_RATIO_PER_PAIR = 0.6
 #: Documents whose words serve as the labelled sample of ordinary strings, at most.
 TRAINING_DOCUMENTS = 2_000
 
+# Words that names in source code are often made of, which prose seldom holds.
+CODE_WORDS = """
+access adapter address admin api argument array auth batch binary block bridge buffer byte cache callback channel
+check class client codec config connection constant container context cookie credential database delegate device
+digest directory document driver encoder endpoint environment event exception factory field file filter function graph
+handler hash hook host http identifier instance interface iterator java key language layout linux list listener local
+logger lookup manager mapper matrix meta method metric model native network null observer output package packet parser
+patch pattern pipeline plugin policy pool property protocol provider proxy query queue record reference registry
+repository request resolver resource retry runtime scheduler selector sequence serializer server service servlet
+session shard signature singleton socket source sql strategy stream string struct syntax task template test thread
+throttle timestamp token transaction transform validator value version widget wrapper writer xml
+"""
+
 NO_SPANS = "cast(array() as array<struct<start:bigint,rank:int,end:bigint,kind:string>>)"
 MASK = "[secret]"
 
 
 def training_samples(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Labelled strings ``(value, random)``: words joined as identifiers are, and digests in common encodings."""
+    """Labelled strings ``(value, random)``: words joined as in identifiers and class names, and digests in common encodings."""
     rows = documents.select(F.col(id_col).cast("string").alias("id"), F.col(text_col).alias("text"))
     rows = bounded_sample(rows, "id", TRAINING_DOCUMENTS)
     rows = rows.filter("text is not null")
     for pattern in BASE_KINDS.values():
         rows = rows.withColumn("text", F.regexp_replace("text", pattern, " "))
     joint = F.expr("substring('_-/', 1 + cast(pmod(xxhash64(id), 3) as int), 1)")
-    ordinary = F.regexp_replace("text", F.lit("[^A-Za-z0-9]+"), joint)
-    ordinary = rows.select(ordinary.alias("value"), F.lit(0).alias("random"))
+    words = F.regexp_replace("text", "[^A-Za-z0-9]+", " ")
+    words = F.concat_ws(" ", words, F.lit(" ".join(CODE_WORDS.split())))
+    ordinary = F.array(F.replace(words, F.lit(" "), joint), F.replace(F.initcap(words), F.lit(" "), F.lit("")))
+    ordinary = rows.select(F.explode(ordinary).alias("value"), F.lit(0).alias("random"))
     digest = F.sha2(F.concat_ws(":", "id", F.col("k").cast("string")), 256)
     encoded = F.base64(F.unhex(digest))
     letters = F.translate(encoded, "+/=", "")
