@@ -13,6 +13,8 @@ from __future__ import annotations
 
 import re
 from array import array
+from bisect import bisect
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from hashlib import blake2b
 from html import unescape
@@ -58,13 +60,20 @@ SIBLINGS = {
 }
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 
-# Words in class, id or role that mark menus, notices, adverts, sidebars and reader comments.
+# Words in class, id or role that mark menus, notices, adverts, sidebars and reader comments, and words that may
+# stand beside them. A name with any other word, such as "notice-period", marks nothing.
 CHROME_NAMES = set(
     "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies "
     "disqus footer header menu modal nav navbar navigation newsletter notice popup promo related share sharing sidebar "
     "social sponsor sponsored subscribe".split()
 )
 
+BESIDE_CHROME = set(
+    "area article bar body bottom box button buttons container content entry global google icons inner item items left "
+    "links list main mobile outer page panel post posts primary reader right secondary section site slot thread top "
+    "unit user widget wrap wrapper".split()
+)
+
 PLAIN, INSIDE = 0, 1
 
 
@@ -73,10 +82,14 @@ def _is_chrome(name: str, rest: str, in_article: bool) -> bool:
         return True
     if name in ("body", "html") or "=" not in rest:
         return False
-    words = {w for m in NAMED.findall(rest) for w in re.split(r"[^a-z0-9]+", "".join(m).lower())}
-    if in_article:
-        words.discard("header")  # it holds the article's title
-    return not CHROME_NAMES.isdisjoint(words)
+    for own in " ".join("".join(m) for m in NAMED.findall(rest)).lower().split():
+        words = set(re.findall("[a-z]+", own))
+        marks = words & CHROME_NAMES
+        if in_article:
+            marks.discard("header")  # it holds the article's title
+        if marks and words <= CHROME_NAMES | BESIDE_CHROME:
+            return True
+    return False
 
 
 def _implicit_end(opened: list[str], name: str) -> int:
@@ -110,9 +123,11 @@ def blocks_of(html: str | None) -> list[tuple[str, int]]:
     Pages with an article element also return blocks outside it, as ``PLAIN``.
     """
     html = html or ""
+    html, rest_of_page = html[: html.rfind(">") + 1], html[html.rfind(">") + 1 :]  # no tag ends in the rest
     found: list[tuple[str, int]] = []
     text: list[str] = []
     opened: list[str] = []
+    places: dict[str, list[int]] = defaultdict(list)  # where in ``opened`` each name stands
     lacking: dict[str, bool] = {}
     articles = at = 0
     skip = -1  # the place in ``opened`` of the element that is left out
@@ -125,6 +140,8 @@ def blocks_of(html: str | None) -> list[tuple[str, int]]:
     def leave(k: int) -> None:
         nonlocal articles, skip
         articles -= sum(x in ARTICLE for x in opened[k:])
+        for x in opened[k:]:
+            places[x].pop()
         del opened[k:]
         if k <= skip:
             skip = -1
@@ -135,9 +152,13 @@ def blocks_of(html: str | None) -> list[tuple[str, int]]:
         at = tag.end()
         ends, name, rest = tag[1], (tag[2] or "").lower(), tag[3] or ""
         if not name:
+            if tag[0].startswith("<!--") and not tag[0].endswith("-->"):
+                rest_of_page = ""  # an unclosed comment
             continue
         if name in RAW and not ends and not rest.endswith("/>"):
             end = re.compile(rf"</{re.escape(name)}\b[^>]*>", re.IGNORECASE).search(html, at)
+            if not end:
+                rest_of_page = ""
             at = end.end() if end else len(html)
             continue
         if skip < 0:
@@ -146,13 +167,12 @@ def blocks_of(html: str | None) -> list[tuple[str, int]]:
             elif name == "br":
                 text.append(" ")
         if ends:
-            if name in BLOCKS or (skip >= 0 and name == opened[skip]):
-                for k in range(len(opened) - 1, -1, -1):
-                    if opened[k] == name:
-                        leave(k)
-                        break
-                    if opened[k] in ARTICLE and name not in ARTICLE and (skip < 0 or k < skip):
-                        break  # a stray closing tag does not end the article
+            if places[name] and (name in BLOCKS or (skip >= 0 and name == opened[skip])):
+                k = places[name][-1]
+                later = [places[x][bisect(places[x], k)] for x in ARTICLE if places[x] and places[x][-1] > k]
+                # A stray closing tag does not end the article.
+                if name in ARTICLE or not later or 0 <= skip <= min(later):
+                    leave(k)
             continue
         if opened and (k := _implicit_end(opened, name)) >= 0:
             leave(k)
@@ -169,10 +189,11 @@ def blocks_of(html: str | None) -> list[tuple[str, int]]:
             skip = len(opened)
         elif name not in BLOCKS and (skip < 0 or name != opened[skip]):
             continue
+        places[name].append(len(opened))
         opened.append(name)
         articles += name in ARTICLE
     if skip < 0:
-        text.append(html[at:])
+        text.append(html[at:] + rest_of_page.split("<!--")[0])
     close()
     return found
 
