@@ -11,11 +11,12 @@ the work follows the number of distinct lengths, not of pieces.
 
 from __future__ import annotations
 
+import json
 import os
+import unicodedata
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain, islice
 
 import numpy as np
 import pandas as pd
@@ -25,19 +26,26 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
-from clustermart.llm.common import as_bytes, stored
+from clustermart.llm.common import stored, text_blocks
+from clustermart.llm.transducers import (
+    LAST_SPACE,
+    LETTER,
+    NUMBER,
+    OTHER,
+    TEXT_END,
+    TokenMachine,
+    byte_of,
+    mark_endings,
+    word_starts,
+)
 from clustermart.session import table_path
 
 SEQUENCE = 2048
 END_OF_DOCUMENT = 0
 #: Pieces packed together; a group leaves at most a few sequences half empty.
 GROUP_PIECES = 60_000
-#: Distinct words whose token ids a Python worker remembers, and bytes of text tokenised together.
-CACHE_WORDS = 200_000
-STEP_CHARS = 400_000
-
-# Lower-cases A-Z and turns line breaks into spaces, as the tokenizer's own normalisation does.
-CHUNK_BYTES = bytes(b + 32 if 65 <= b <= 90 else 32 if b == 10 else b for b in range(256))
+#: Character classes besides those of the word machine.
+SPACE, UNKNOWN = 20, 21
 
 PIECES = T.ArrayType(
     T.StructType(
@@ -51,83 +59,86 @@ PIECES = T.ArrayType(
 )
 
 
-class ChunkTokenizer:
-    """Token ids of whole texts, from remembered ids of their space-separated chunks.
+class WordTokenizer:
+    """Token ids of whole texts, for tokenizers that lower-case texts, split them into words and then merge bytes.
 
-    For tokenizers that split at white space before merging and lower-case
-    their input, the ids of a text are those of its chunks in a row. Texts with
-    special-token markup go to the tokenizer whole.
+    Words and tokens come from machines compiled from the vocabulary. Texts with
+    special-token markup, or with characters that this Python doesn't know yet, go to the tokenizer itself.
     """
 
     def __init__(self, spec: str):
         self.tokenizer = Tokenizer.from_str(spec)
-        self.codes: dict[bytes, int] = {b"": 0}
-        self.starts = np.zeros(1, np.int64)
-        self.sizes = np.zeros(1, np.int64)
-        self.flat = np.zeros(0, np.uint32)
-
-    def _trim(self) -> None:
-        """Forget the later half of the chunks; common words were met early and stay."""
-        keep = CACHE_WORDS // 2
-        self.codes = dict(islice(self.codes.items(), keep))
-        self.flat = self.flat[: self.starts[keep]]
-        self.starts, self.sizes = self.starts[:keep], self.sizes[:keep]
-
-    def _add(self, chunks: list[bytes], ids: list) -> None:
-        sizes = np.fromiter(map(len, ids), np.int64, len(ids))
-        self.codes.update(zip(chunks, range(len(self.codes), len(self.codes) + len(chunks)), strict=True))
-        self.starts = np.concatenate([self.starts, len(self.flat) + np.cumsum(sizes) - sizes])
-        self.sizes = np.concatenate([self.sizes, sizes])
-        new = np.fromiter(chain.from_iterable(ids), np.uint32, sizes.sum())
-        self.flat = np.concatenate([self.flat, new])
-
-    def _ids(self, chunk: bytes) -> list[int]:
-        at = self.codes[chunk]
-        return self.flat[self.starts[at] : self.starts[at] + self.sizes[at]].tolist()
-
-    def _learn(self, chunks: set[bytes]) -> None:
-        """Remember new chunks; one that only adds a full stop or comma to a word reuses the word's ids."""
-        ends = {x: x[-1:] for x in chunks if x[-1:] in (b".", b",") and x[-2:-1].isalnum()}
-        todo = {x[:-1] if x in ends else x for x in chunks} | set(ends.values())
-        todo = [x for x in todo if x not in self.codes]
-        self._add(todo, [x.ids for x in self._encode([x.decode() for x in todo])])
-        ended = [x for x in ends if x not in self.codes]
-        self._add(ended, [self._ids(x[:-1]) + self._ids(ends[x]) for x in ended])
-
-    def _encode(self, texts: list[str]) -> list:
-        return self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-
-    def encode(self, texts: Iterable[bytes]) -> Iterator[np.ndarray]:
-        """The token ids of each text; new words are looked up together for every ``STEP_CHARS`` of text."""
-        step: list[bytes] = []
-        size = 0
-        for text in texts:
-            step.append(text)
-            size += len(text)
-            if size >= STEP_CHARS:
-                yield from self._encode_step(step)
-                step, size = [], 0
-        yield from self._encode_step(step)
-
-    def _encode_step(self, texts: list[bytes]) -> Iterator[np.ndarray]:
-        if len(self.codes) > CACHE_WORDS:
-            self._trim()
-        split = [None if b"<|" in x else x.translate(CHUNK_BYTES).split(b" ") for x in texts]
-        self._learn(set().union(*(x for x in split if x)) - self.codes.keys())
-        for text, chunks in zip(texts, split, strict=True):
-            if chunks is None:
-                yield np.array(self._encode([text.decode()])[0].ids, np.uint32)
-                continue
-            at = np.fromiter(map(self.codes.__getitem__, chunks), np.int64, len(chunks))
-            sizes = self.sizes[at]
-            ends = np.cumsum(sizes)
-            yield self.flat[np.repeat(self.starts[at] - ends + sizes, sizes) + np.arange(ends[-1])]
+        model = json.loads(spec)["model"]
+        codes, suffix = byte_of(), model["end_of_word_suffix"]
+
+        def coded(token: str) -> str:
+            own = [codes[c] for c in token.removesuffix(suffix)]
+            if token.endswith(suffix):
+                own[-1] += 256
+            return "".join(map(chr, own))
+
+        pairs = (m.split(" ") if isinstance(m, str) else m for m in model["merges"])
+        self.machine = TokenMachine([(coded(a), coded(b)) for a, b in pairs])
+        vocabulary = {coded(token): number for token, number in model["vocab"].items()}
+        self.ids = np.array([vocabulary[token] for token in self.machine.tokens], np.uint32)
+        self.classes = np.full(0x110000, -1, np.int8)
+
+    def _classify(self, codes: np.ndarray) -> None:
+        kinds = {"L": LETTER, "N": NUMBER, "Z": SPACE, "?": UNKNOWN}
+        for code in codes.tolist():
+            kind = unicodedata.category(chr(code))
+            white = chr(code).isspace() and not 28 <= code <= 31
+            self.classes[code] = kinds.get("?" if kind == "Cn" else "Z" if white else kind[0], OTHER)
+
+    def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        """The token ids of each text; a missing one has none."""
+        for block in text_blocks(texts):
+            yield from self._encode_block(block)
+
+    def _encode_block(self, texts: list[bytes]) -> Iterator[np.ndarray]:
+        lowered = [b"" if b"<|" in x else lower_cased(x) for x in texts]
+        data = b"\n".join([*lowered, b""])
+        stops = np.cumsum(np.fromiter(map(len, lowered), np.int64, len(lowered)) + 1) - 1
+        characters = np.frombuffer(data.decode().encode("utf-32-le"), np.uint32)
+        codes = np.frombuffer(data, np.uint8).astype(np.int16)
+        places = np.arange(len(codes)) if len(characters) == len(codes) else np.flatnonzero((codes & 0xC0) != 0x80)
+
+        kinds = self.classes[characters]
+        if (kinds < 0).any():
+            self._classify(np.unique(characters[kinds < 0]))
+            kinds = self.classes[characters]
+        symbols = kinds.copy()
+        symbols[(kinds == NUMBER) | (kinds == SPACE) | (kinds == UNKNOWN)] = LAST_SPACE  # each a word of its own
+        symbols[np.searchsorted(places, stops)] = TEXT_END
+        mark_endings(symbols, characters)
+        first = np.flatnonzero(word_starts(symbols))
+        starts = places[first]
+        ends = np.append(starts[1:], len(codes))
+        real = kinds[first] != SPACE
+        starts, ends = starts[real], ends[real]
+        codes[ends - 1] += 256
+        at, tokens = self.machine.tokens_at(codes, starts, ends - starts)
+        ids = np.split(self.ids[tokens], np.searchsorted(at, stops[:-1]))
+        unknown = set(np.searchsorted(stops, places[kinds == UNKNOWN]).tolist())
+        for number, text in enumerate(texts):
+            if number in unknown or b"<|" in text:
+                yield np.array(self.tokenizer.encode(text.decode(), add_special_tokens=False).ids, np.uint32)
+            else:
+                yield ids[number]
+
+
+def lower_cased(text: bytes) -> bytes:
+    """A text composed and lower-cased character by character."""
+    if text.isascii():
+        return text.lower()
+    # Python writes a sigma at the end of a word in another way.
+    return unicodedata.normalize("NFC", text.decode()).replace("\u03a3", "\u03c3").lower().encode()
 
 
 @lru_cache(maxsize=1)
-def _tokenizer(spec: str) -> ChunkTokenizer:
+def _tokenizer(spec: str) -> WordTokenizer:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one worker per core
-    return ChunkTokenizer(spec)
+    return WordTokenizer(spec)
 
 
 def tokenized_pieces(
@@ -145,7 +156,7 @@ def tokenized_pieces(
     def pieces(texts: pa.Array) -> pa.Array:
         tokenizer = _tokenizer(spec.value)
         out = []
-        for ids in tokenizer.encode(x or b"" for x in as_bytes(texts)):
+        for ids in tokenizer.encode(texts):
             ids = np.append(ids, END_OF_DOCUMENT).astype("<u4")
             parts = [ids[i : i + length] for i in range(0, len(ids), length)]
             out.append(

@@ -1,16 +1,7 @@
-"""Count the tokens of texts with finite-state machines compiled from a byte-level BPE tokenizer.
+"""Count the tokens of texts with machines compiled from a byte-level BPE tokenizer.
 
-Two deterministic transducers annotate their transitions with counts, so that
-no token is ever built:
-
-- The word machine reads characters and marks where the tokenizer starts a new
-  word. It has few states, so what a stretch of text does to all of them is one
-  of a small number of maps. Texts are cut into chunks, the maps of all chunks
-  are computed side by side and composed by a parallel prefix scan.
-- The token machine reads the bytes of a word. A transition says by how much
-  the number of tokens changes; this is negative when a byte joins earlier
-  tokens. States are made when a text first needs them and forgotten when they
-  are too many, which never changes a count.
+No token is ever built: the machines of :mod:`clustermart.llm.transducers`
+annotate their transitions with counts.
 """
 
 from __future__ import annotations
@@ -28,233 +19,23 @@ from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
 from clustermart.llm.common import fresh_name, text_blocks
+from clustermart.llm.transducers import (
+    INNER_SPACE,
+    LAST_BLANK,
+    LAST_SPACE,
+    LETTER,
+    NUMBER,
+    OTHER,
+    TEXT_END,
+    TokenMachine,
+    byte_of,
+    mark_endings,
+    word_starts,
+)
 from clustermart.session import table_path
 
 LIMIT = 1024
 
-# Symbols of the word machine: character classes, told apart by what follows where that decides the word.
-LETTER, NUMBER, OTHER, LAST_BLANK, LAST_SPACE, INNER_SPACE, SHORT_ENDING, LONG_ENDING, TEXT_END = range(9)
-# Its states: nothing open, an open blank, word, number, signs or white space, and one or two characters of an ending to come.
-NONE, BLANK, WORD, DIGITS, SIGNS, SPACES, ONE_MORE, TWO_MORE = range(8)
-#: Characters per chunk.
-CHUNK = 64
-
-#: States of the token machine that a worker remembers, and bytes of a word up to which it makes new ones.
-REMEMBERED = 250_000
-LONG_WORD = 256
-
-
-def _word_rules() -> tuple[np.ndarray, np.ndarray]:
-    """Next state and whether a word starts, by state and symbol."""
-    opened = {LETTER: WORD, NUMBER: DIGITS, OTHER: SIGNS, LAST_BLANK: BLANK, LAST_SPACE: NONE, INNER_SPACE: SPACES,
-              SHORT_ENDING: ONE_MORE, LONG_ENDING: TWO_MORE, TEXT_END: NONE}
-    after = np.tile([opened[s] for s in range(9)], (8, 1))
-    starts = np.ones((8, 9), bool)
-    signs = OTHER, SHORT_ENDING, LONG_ENDING
-    for state, symbols in ((WORD, (LETTER,)), (DIGITS, (NUMBER,)), (SIGNS, signs), (BLANK, (LETTER, NUMBER, *signs)), (SPACES, (INNER_SPACE,))):
-        starts[state, list(symbols)] = False
-    for state in (BLANK, SIGNS):
-        after[state, list(signs)] = SIGNS
-    for state, rest in ((TWO_MORE, ONE_MORE), (ONE_MORE, NONE)):
-        after[state, :TEXT_END] = rest
-        starts[state, :TEXT_END] = False
-    return after, starts
-
-
-AFTER, STARTS = _word_rules()
-
-
-def _state_maps() -> tuple[np.ndarray, np.ndarray]:
-    """All maps between states that texts can cause, those of single symbols first, and the product of each two."""
-    maps = list(dict.fromkeys(map(tuple, AFTER.T.tolist())))
-    for one in maps:  # grows while it is read
-        for symbol in range(9):
-            both = tuple(int(AFTER[s, symbol]) for s in one)
-            if both not in maps:
-                maps.append(both)
-    number = {m: k for k, m in enumerate(maps)}
-    products = [[number[tuple(b[s] for s in a)] for b in maps] for a in maps]
-    return np.array(maps, np.uint8), np.array(products, np.uint16)
-
-
-MAPS, PRODUCTS = _state_maps()
-SYMBOL_MAPS = np.array([MAPS.tolist().index(AFTER[:, s].tolist()) for s in range(9)], np.uint16)
-
-
-def word_starts(symbols: np.ndarray) -> np.ndarray:
-    """Whether a word starts at each symbol."""
-    padded = np.append(symbols, np.full(-len(symbols) % CHUNK, TEXT_END, symbols.dtype)).reshape(-1, CHUNK).T
-    n = len(PRODUCTS)
-    products = PRODUCTS.ravel()
-    running = SYMBOL_MAPS[padded]
-    for k in range(1, CHUNK):
-        running[k] = products[running[k - 1] * n + running[k]]
-    whole, step = running[-1].copy(), 1
-    while step < len(whole):
-        whole[step:] = products[whole[:-step] * n + whole[step:]]
-        step *= 2
-    states = np.full(padded.shape, NONE, np.uint8)
-    states[0, 1:] = MAPS[whole[:-1], NONE]
-    states[1:] = MAPS[running[:-1], states[0]]
-    return STARTS[states, padded].T.ravel()[: len(symbols)]
-
-
-class TokenMachine:
-    """The transducer from the bytes of a word to its number of tokens.
-
-    The last token of every beginning of a word follows from the last tokens
-    of shorter ones: it is the one that ends there and can stand after them. A
-    state therefore holds, for each place where a later token might begin, the
-    vocabulary's bytes read since, the token before it, and its count relative
-    to the present one.
-    """
-
-    def __init__(self, merges: list[tuple[bytes, bytes]]):
-        self.made = {a + b: (k, a, b) for k, (a, b) in enumerate(merges)}
-        self.rank = {pair: k for k, pair in enumerate(merges)}
-        self.tokens = sorted({*self.made, *(bytes([b]) for b in range(256))})
-        self.children: list[dict[int, int]] = [{}]
-        self.ending = [-1]
-        for number, token in enumerate(self.tokens):
-            node = 0
-            for code in token:
-                if code not in self.children[node]:
-                    self.children[node][code] = len(self.children)
-                    self.children.append({})
-                    self.ending.append(-1)
-                node = self.children[node][code]
-            self.ending[node] = number
-        self.edges: dict[tuple[int, bool], list[tuple[bytes, float]]] = {}
-        self.forget()
-
-    def forget(self) -> None:
-        """Start again with the first state alone."""
-        self.fits: dict[tuple[int, int], bool] = {}
-        start = ((0, -1, 0),)
-        self.states, self.numbers = [start], {start: 0}
-        self.keys, self.values = np.full(1 << 20, -1, np.int64), np.zeros(1 << 20, np.int32)
-        self.used = 0
-
-    def _edge(self, token: int, right: bool) -> list[tuple[bytes, float]]:
-        """The parts that stand at one end of a token while it is merged, each with the rank of the merge that uses it up."""
-        if (token, right) not in self.edges:
-            part, until, edge = self.tokens[token], float("inf"), []
-            while part in self.made:
-                edge.append((part, until))
-                until, *halves = self.made[part]
-                part = halves[right]
-            self.edges[token, right] = [*edge, (part, until)]
-        return self.edges[token, right]
-
-    def _follows(self, one: int, two: int) -> bool:
-        """Whether two tokens stay apart when their bytes stand in a row."""
-        if (one, two) not in self.fits:
-            self.fits[one, two] = not any(
-                self.rank.get((a, b), float("inf")) < until_a and self.rank.get((a, b), float("inf")) <= until_b
-                for a, until_a in self._edge(one, True)
-                for b, until_b in self._edge(two, False)
-                if (a, b) in self.rank
-            )
-        return self.fits[one, two]
-
-    def _next(self, state: tuple, code: int) -> tuple[tuple, int]:
-        """The state after one more byte, and by how much the number of tokens changes."""
-        begun, last = [], None
-        for node, before, count in state:
-            child = self.children[node].get(code)
-            if child is None:
-                continue
-            token = self.ending[child]
-            if last is None and token >= 0 and (before < 0 or self._follows(before, token)):
-                last, change = token, count + 1
-            if self.children[child]:
-                begun.append((child, before, count))
-        return (*((node, before, count - change) for node, before, count in begun), (0, last, 0)), change
-
-    def _slots(self, keys: np.ndarray) -> np.ndarray:
-        shift = np.uint64(64 - (len(self.keys) - 1).bit_length())
-        return ((keys.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> shift).view(np.int64)
-
-    def _put(self, keys: np.ndarray, values: np.ndarray) -> None:
-        """Store transitions in the hash table, each in the first free place from its own."""
-        self.used += len(keys)
-        if self.used * 2 > len(self.keys):
-            there = self.keys >= 0
-            keys, values = np.append(self.keys[there], keys), np.append(self.values[there], values)
-            self.keys, self.values = np.full(4 * len(self.keys), -1, np.int64), np.zeros(4 * len(self.keys), np.int32)
-        at = self._slots(keys)
-        while len(keys):
-            free = self.keys[at] < 0
-            self.keys[at[free]] = keys[free]
-            placed = self.keys[at] == keys
-            self.values[at[placed]] = values[placed]
-            keys, values, at = keys[~placed], values[~placed], (at[~placed] + 1) % len(self.keys)
-
-    def _look_up(self, keys: np.ndarray) -> np.ndarray:
-        """The stored transitions, -1 where there is none yet."""
-        at = self._slots(keys)
-        there = self.keys[at]
-        found = np.where(there == keys, self.values[at], -1)
-        left = np.flatnonzero((there != keys) & (there >= 0))
-        at = at[left]
-        while len(left):
-            at = (at + 1) % len(self.keys)
-            there = self.keys[at]
-            hit = there == keys[left]
-            found[left[hit]] = self.values[at[hit]]
-            on = ~hit & (there >= 0)
-            left, at = left[on], at[on]
-        return found
-
-    def _follow(self, states: np.ndarray, codes: np.ndarray) -> np.ndarray:
-        """Transitions as ``256 * next state + change + 128``."""
-        keys = states * 256 + codes
-        found = self._look_up(keys)
-        missing = np.flatnonzero(found < 0)
-        if len(missing):
-            new = np.unique(keys[missing])
-            values = []
-            for key in new.tolist():
-                state, change = self._next(self.states[key >> 8], key & 255)
-                number = self.numbers.setdefault(state, len(self.states))
-                if number == len(self.states):
-                    self.states.append(state)
-                values.append(number * 256 + change + 128)
-            self._put(new, np.array(values, np.int32))
-            found[missing] = self._look_up(keys[missing])
-        return found
-
-    def count(self, data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-        """The number of tokens of each word, for all words side by side."""
-        if len(self.states) > REMEMBERED:
-            self.forget()
-        order = np.argsort(-np.minimum(sizes, LONG_WORD), kind="stable")
-        at, size = starts[order], sizes[order]
-        states, counts = np.zeros(len(at), np.int64), np.zeros(len(at), np.int64)
-        alive = len(at) - np.cumsum(np.bincount(np.minimum(size, LONG_WORD), minlength=LONG_WORD + 1))
-        for k in range(LONG_WORD):
-            n = alive[k]
-            if not n:
-                break
-            found = self._follow(states[:n], data[at[:n] + k])
-            states[:n] = found >> 8
-            counts[:n] += (found & 255) - 128
-        for i in np.flatnonzero(size > LONG_WORD):
-            state = self.states[states[i]]
-            for code in data[at[i] + LONG_WORD : at[i] + size[i]].tolist():
-                state, change = self._next(state, code)
-                counts[i] += change
-        out = np.empty_like(counts)
-        out[order] = counts
-        return out
-
-
-def _byte_of() -> dict[str, int]:
-    """Byte-level vocabularies write printable bytes as themselves and the others as characters from 256 on."""
-    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    others = [b for b in range(256) if b not in printable]
-    return {chr(b): b for b in printable} | {chr(256 + k): b for k, b in enumerate(others)}
-
 
 class TokenCounter:
     """Counts tokens as the byte-level BPE tokenizer of a specification gives them."""
@@ -268,9 +49,9 @@ class TokenCounter:
         exact = not any(t["single_word"] or t["lstrip"] or t["rstrip"] or t["normalized"] for t in added)
         if model["type"] != "BPE" or not plain or not known or parts["normalizer"] or not exact:
             raise ValueError("only plain byte-level BPE tokenizers can be compiled")
-        byte_of = _byte_of()
+        codes = byte_of()
         pairs = (m.split(" ") if isinstance(m, str) else m for m in model["merges"])
-        self.machine = TokenMachine([tuple(bytes(byte_of[c] for c in half) for half in pair) for pair in pairs])
+        self.machine = TokenMachine([tuple("".join(chr(codes[c]) for c in half) for half in pair) for pair in pairs])
         self.special = re.compile(b"|".join(re.escape(t["content"].encode()) for t in added) or b"(?!)")
         self.words = Tokenizer.from_str(spec).pre_tokenizer
         self.classes = np.full(0x110000, -1, np.int8)
@@ -297,11 +78,7 @@ class TokenCounter:
         white = (symbols == LAST_BLANK) | (symbols == LAST_SPACE)
         inner = white[:-1] & (white[1:] | (symbols[1:] == TEXT_END))
         symbols[:-1][inner] = INNER_SPACE
-        quotes = np.flatnonzero(codes == ord("'"))
-        one, two = codes[quotes + 1], codes[np.minimum(quotes + 2, len(codes) - 1)]
-        symbols[quotes[np.isin(one, [*map(ord, "stmd")])]] = SHORT_ENDING
-        for ending in ("re", "ve", "ll"):
-            symbols[quotes[(one == ord(ending[0])) & (two == ord(ending[1]))]] = LONG_ENDING
+        mark_endings(symbols, codes)
         return symbols
 
     def count(self, texts: list[bytes]) -> np.ndarray:

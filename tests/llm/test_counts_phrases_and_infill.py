@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from clustermart.llm import collocations, infill, token_counts
+from clustermart.llm import collocations, infill, token_counts, transducers
 
 DOCUMENT = "doc_id bigint, text string, lang string, n bigint, cuts string, draw string, n_tokens string"
 
@@ -44,7 +44,7 @@ def test_token_counts_equal_the_tokenizers(spark, tokenizer_file):
 
 
 def test_forgetting_states_changes_no_count(tokenizer_file, monkeypatch):
-    monkeypatch.setattr(token_counts, "REMEMBERED", 50)
+    monkeypatch.setattr(transducers, "REMEMBERED", 50)
     with open(tokenizer_file, encoding="utf-8") as f:
         counter = token_counts.TokenCounter(f.read())
     texts = [f"some words number {k} unforgettable{k}" for k in range(200)]
