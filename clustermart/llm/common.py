@@ -73,8 +73,9 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 
 
 def bounded_sample(df: DataFrame, key: str, limit: int) -> DataFrame:
-    """At most ``limit`` rows, chosen by a hash of ``key``; all rows when there are no more than that."""
+    """At most ``limit`` rows, those with the smallest hashes of ``key``; all rows when there are no more than that."""
     share = limit / max(df.count(), 1)
     if share >= 1:
         return df
-    return df.filter(F.pmod(F.xxhash64(key), F.lit(1 << 30)) < math.floor(share * (1 << 30))).limit(limit)
+    place = F.pmod(F.xxhash64(key), F.lit(1 << 30))
+    return df.filter(place < math.floor(share * (1 << 30))).orderBy(place, key).limit(limit)

@@ -40,7 +40,7 @@ BLOCK = 8_192
 #: Rows of a comparison whose results are worked out at once.
 STEP_ROWS = 1_024
 #: Ids that are broadcast to pick out rows, at most; more are joined by a shuffle.
-BROADCAST_IDS = 1_000_000
+BROADCAST_IDS = 200_000
 #: Tokens of which one step of a comparison holds the incidence matrix.
 STEP_TOKENS = 2_048
 
