@@ -25,9 +25,12 @@ from clustermart.session import table_path
 TEXTS_PER_BATCH = 1_000
 
 
+BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
 def _use_small_batches(spark: SparkSession) -> None:
     """Set the session's Arrow batch size, so that long texts don't fill the executors' memory."""
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", TEXTS_PER_BATCH)
+    spark.conf.set(BATCH_SETTING, TEXTS_PER_BATCH)
 
 
 def reject_poor_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -71,6 +74,10 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` table of ``sf_dir``; returns the packed pieces."""
     docs = spark.read.parquet(table_path(sf_dir, "documents"))
-    for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name.lower().replace(" ", "-"))
+    batch = spark.conf.get(BATCH_SETTING)
+    try:
+        for name, stage in STAGES:
+            docs = stored(stage(spark, docs, sf_dir), name.lower().replace(" ", "-"))
+    finally:
+        spark.conf.set(BATCH_SETTING, batch)
     return docs
