@@ -92,7 +92,7 @@ class WordTokenizer:
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The token ids of each text; a missing one has none."""
-        for block in text_blocks(texts):
+        for block in text_blocks(texts, 1 << 18):
             yield from self._encode_block(block)
 
     def _encode_block(self, texts: list[bytes]) -> Iterator[np.ndarray]:

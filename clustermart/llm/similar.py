@@ -38,11 +38,11 @@ BUCKET = 256
 #: stay together, each pair of blocks is a comparison of its own, so a set is sent once per block.
 BLOCK = 8_192
 #: Rows of a comparison whose results are worked out at once.
-STEP_ROWS = 1_024
+STEP_ROWS = 512
 #: Ids that are broadcast to pick out rows, at most; more are joined by a shuffle.
 BROADCAST_IDS = 200_000
 #: Tokens of which one step of a comparison holds the incidence matrix.
-STEP_TOKENS = 2_048
+STEP_TOKENS = 1_024
 
 _RANDOM = np.random.default_rng(20)
 WORD_FACTORS = _RANDOM.integers(1 << 60, 1 << 62, SHINGLE).astype(np.uint64) | np.uint64(1)

@@ -15,6 +15,7 @@ whole blocks of text are read side by side:
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,7 +28,7 @@ NONE, BLANK, WORD, DIGITS, SIGNS, SPACES, ONE_MORE, TWO_MORE = range(8)
 CHUNK = 64
 
 #: States of the token machine that a worker remembers, and bytes of a word up to which it makes new ones.
-REMEMBERED = 250_000
+REMEMBERED = 180_000
 LONG_WORD = 256
 #: Codes of which words are made: bytes, and bytes that end a word.
 CODES = 512
@@ -97,6 +98,16 @@ def mark_endings(symbols: np.ndarray, codes: np.ndarray) -> None:
         symbols[quotes[(one == ord(ending[0])) & (two == ord(ending[1]))]] = LONG_ENDING
 
 
+# A place where a token may begin, as one number: the vocabulary's node reached from there, the token before it plus 1
+# (20 bits), and the count there relative to the present one plus NO_COUNT (12 bits).
+COUNT, PLACE, NO_COUNT = (1 << 12) - 1, (1 << 32) - 1, 1 << 11
+
+
+def last_token(state: tuple[int, ...]) -> int:
+    """The token before the last place of a state; -1 at the start of a word."""
+    return ((state[-1] & PLACE) >> 12) - 1
+
+
 class TokenMachine:
     """The transducer from the bytes of a word to its number of tokens.
 
@@ -114,24 +125,25 @@ class TokenMachine:
         self.rank = {pair: k for k, pair in enumerate(merges)}
         self.tokens = sorted({*self.made, *map(chr, range(CODES))})
         self.sizes = np.fromiter(map(len, self.tokens), np.int64, len(self.tokens))
-        self.children: list[dict[int, int]] = [{}]
-        self.ending = [-1]
+        # The vocabulary as a tree: children by node and code, the token that ends at a node, and whether it has children.
+        self.children: dict[int, int] = {}
+        self.ending, self.inner = array("i", [-1]), bytearray(1)
         for number, token in enumerate(self.tokens):
             node = 0
             for code in map(ord, token):
-                if code not in self.children[node]:
-                    self.children[node][code] = len(self.children)
-                    self.children.append({})
+                child = self.children.setdefault(node * CODES + code, len(self.ending))
+                if child == len(self.ending):
+                    self.inner[node] = 1
                     self.ending.append(-1)
-                node = self.children[node][code]
+                    self.inner.append(0)
+                node = child
             self.ending[node] = number
-        self.edges: dict[tuple[int, bool], list[tuple[str, float]]] = {}
         self.forget()
 
     def forget(self) -> None:
         """Start again with the first state alone."""
-        self.fits: dict[tuple[int, int], bool] = {}
-        start = ((0, -1, 0),)
+        self.fits: dict[int, bool] = {}
+        start = (NO_COUNT,)
         self.states, self.numbers = [start], {start: 0}
         self.last = np.zeros(1 << 16, np.int32)
         self.keys, self.values = np.full(1 << 20, -1, np.int64), np.zeros(1 << 20, np.int32)
@@ -139,39 +151,40 @@ class TokenMachine:
 
     def _edge(self, token: int, right: bool) -> list[tuple[str, float]]:
         """The parts that stand at one end of a token while it is merged, each with the rank of the merge that uses it up."""
-        if (token, right) not in self.edges:
-            part, until, edge = self.tokens[token], float("inf"), []
-            while part in self.made:
-                edge.append((part, until))
-                until, *halves = self.made[part]
-                part = halves[right]
-            self.edges[token, right] = [*edge, (part, until)]
-        return self.edges[token, right]
+        part, until, edge = self.tokens[token], float("inf"), []
+        while part in self.made:
+            edge.append((part, until))
+            until, *halves = self.made[part]
+            part = halves[right]
+        return [*edge, (part, until)]
 
     def _follows(self, one: int, two: int) -> bool:
         """Whether two tokens stay apart when their bytes stand in a row."""
-        if (one, two) not in self.fits:
-            self.fits[one, two] = not any(
-                self.rank.get((a, b), float("inf")) < until_a and self.rank.get((a, b), float("inf")) <= until_b
-                for a, until_a in self._edge(one, True)
-                for b, until_b in self._edge(two, False)
-                if (a, b) in self.rank
+        pair = one << 20 | two
+        if pair not in self.fits:
+            right, left = self._edge(one, True), self._edge(two, False)
+            self.fits[pair] = not any(
+                (a, b) in self.rank and self.rank[a, b] < until_a and self.rank[a, b] <= until_b
+                for a, until_a in right
+                for b, until_b in left
             )
-        return self.fits[one, two]
+        return self.fits[pair]
 
-    def _next(self, state: tuple, code: int) -> tuple[tuple, int]:
+    def _next(self, state: tuple[int, ...], code: int) -> tuple[tuple[int, ...], int]:
         """The state after one more byte, and by how much the number of tokens changes."""
         begun, last = [], None
-        for node, before, count in state:
-            child = self.children[node].get(code)
+        for place in state:
+            child = self.children.get((place >> 32) * CODES + code)
             if child is None:
                 continue
             token = self.ending[child]
-            if last is None and token >= 0 and (before < 0 or self._follows(before, token)):
-                last, change = token, count + 1
-            if self.children[child]:
-                begun.append((child, before, count))
-        return (*((node, before, count - change) for node, before, count in begun), (0, last, 0)), change
+            if last is None and token >= 0:
+                before = last_token((place,))
+                if before < 0 or self._follows(before, token):
+                    last, change = token, (place & COUNT) - NO_COUNT + 1
+            if self.inner[child]:
+                begun.append(child << 32 | place & PLACE)
+        return (*(place - change for place in begun), (last + 1) << 12 | NO_COUNT), change
 
     def _slots(self, keys: np.ndarray) -> np.ndarray:
         shift = np.uint64(64 - (len(self.keys) - 1).bit_length())
@@ -183,7 +196,7 @@ class TokenMachine:
         if self.used * 2 > len(self.keys):
             there = self.keys >= 0
             keys, values = np.append(self.keys[there], keys), np.append(self.values[there], values)
-            self.keys, self.values = np.full(4 * len(self.keys), -1, np.int64), np.zeros(4 * len(self.keys), np.int32)
+            self.keys, self.values = np.full(2 * len(self.keys), -1, np.int64), np.zeros(2 * len(self.keys), np.int32)
         at = self._slots(keys)
         while len(keys):
             free = self.keys[at] < 0
@@ -222,7 +235,7 @@ class TokenMachine:
                 if number == len(self.states):
                     if number == len(self.last):
                         self.last = np.append(self.last, np.zeros_like(self.last))
-                    self.last[number] = state[-1][1]
+                    self.last[number] = last_token(state)
                     self.states.append(state)
                 values.append(number * 256 + change + 128)
             self._put(new, np.array(values, np.int32))
@@ -251,7 +264,7 @@ class TokenMachine:
             for code in codes[places].tolist():
                 state, change = self._next(state, code)
                 changes.append(change)
-                last.append(state[-1][1])
+                last.append(last_token(state))
             yield order[i], places, sum(changes), last
 
     def count(self, codes: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
