@@ -82,7 +82,7 @@ def main(argv: list[str] | None = None) -> None:
         elif args.stage == "score":
             products = scan_keyed_table(spark, config.raw_table)
             scores = score(spark, config.model_path, products, config.nutrients)
-            replace_parquet(spark, config.predictions_path, scores, note="scores")
+            replace_parquet(spark, config.predictions_path, scores)
         else:
             publish_predictions(spark, config.predictions_path, config.clusters_table, config.nutrients)
     finally:

@@ -150,7 +150,7 @@ def prepare(
     sample, counts, cleaned = model_input(raw, row_cap, seed, features)
     try:
         counted, obs = _count_rows(sample, "prepare_sampled")
-        replace_parquet(spark, model_input_path, counted, note="model input")
+        replace_parquet(spark, model_input_path, counted)
         counts["sampled"] = int(obs.get["rows"])
     finally:
         cleaned.unpersist()
@@ -198,7 +198,7 @@ def train(
         save_model(spark, pipeline(asm, scaler, best.model), model_path)
         write_metrics(spark, metrics_path, metrics_frame(spark, candidates))
         predictions = project_predictions(best.model.transform(scaled), "code", columns)
-        replace_parquet(spark, predictions_path, predictions, note="predictions")
+        replace_parquet(spark, predictions_path, predictions)
     finally:
         scaled.unpersist()
     for c in candidates:

@@ -1,8 +1,8 @@
 """Parquet datasets, versioned datasets and keyed tables on a shared file system.
 
-A versioned dataset (the model input, predictions, metrics, a saved model, or
-a keyed table with one row per key) is written as a sequence of complete
-versions. Each version is a folder of its own; a small JSON log in
+The model input and the predictions are plain Parquet datasets. A versioned
+dataset (metrics, a saved model, or a keyed table with one row per key) is
+written as a sequence of complete versions. Each version is a folder of its own; a small JSON log in
 ``<root>/_log`` records, per commit, the version number, its data folder, its
 format and the markers (export times, batch ids, stream epochs) that the
 commit applied. Readers use the highest logged version, so the previous
@@ -147,13 +147,36 @@ def commit_version(
     return version
 
 
-def replace_parquet(spark: SparkSession, root: str, df: DataFrame, note: str = "replace") -> int:
-    """Replace a dataset (model input, predictions) by a new version.
-
-    Readers of :func:`read_current` see only the new rows once it is logged;
-    earlier versions are left in place, never deleted.
+def _move(spark: SparkSession, source: str, target: str) -> None:
+    sc = spark.sparkContext
+    old, new = (sc._jvm.org.apache.hadoop.fs.Path(p) for p in (source, target))
+    files = old.getFileSystem(sc._jsc.hadoopConfiguration())
+    files.mkdirs(new.getParent())
+    if not files.rename(old, new):
+        raise OSError(f"can't move {source} to {target}")
+
+
+def replace_parquet(spark: SparkSession, path: str, df: DataFrame) -> str | None:
+    """Replace the plain Parquet dataset at ``path`` (model input, predictions) by ``df``.
+
+    The new rows are written beside it first and take its place once complete,
+    so a job that fails leaves the dataset as it was, and ``df`` may read it.
+    The earlier dataset is set aside, not deleted; its new folder is returned,
+    None if there was none. A job stopped between the two moves leaves no
+    dataset at ``path``: run it again. A folder that holds no finished dataset
+    is refused.
     """
-    return commit_version(spark, root, df, note=note)
+    path = path.rstrip("/")
+    name = path.rsplit("/", 1)[-1]
+    aside = f"{path.removesuffix(name)}_{name}/{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    replaces = path_exists(spark, path)
+    if replaces and not any(path_exists(spark, f"{path}/{mark}") for mark in ("_SUCCESS", "_log")):
+        raise ValueError(f"{path} exists and holds no finished dataset")
+    df.write.mode("errorifexists").parquet(f"{aside}-new")
+    if replaces:
+        _move(spark, path, f"{aside}-replaced")
+    _move(spark, f"{aside}-new", path)
+    return f"{aside}-replaced" if replaces else None
 
 
 def write_metrics(spark: SparkSession, root: str, metrics: DataFrame) -> int:

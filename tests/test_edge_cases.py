@@ -207,16 +207,37 @@ def test_ordered_dedup_keeps_the_first_row(spark):
     assert dedup_by_key(_keyed(spark, rows), "code").count() == 2
 
 
-def test_replacing_a_dataset_keeps_earlier_versions(spark):
-    import os
-
-    from clustermart.sources import current_path, read_current, replace_parquet
+def test_replacing_a_dataset_leaves_plain_parquet_and_keeps_the_earlier_rows(spark):
+    from clustermart.sources import read_current, replace_parquet
 
     schema = T.StructType([T.StructField("code", T.StringType()), T.StructField("fat", T.DoubleType())])
     root = run_dir(spark, "replace_case")
-    replace_parquet(spark, root, spark.createDataFrame([("a", 1.0)], schema))
-    first, _ = current_path(spark, root)
-    replace_parquet(spark, root, spark.createDataFrame([("b", 2.0)], schema))
+    assert replace_parquet(spark, root, spark.createDataFrame([("a", 1.0)], schema)) is None
+    assert [tuple(r) for r in spark.read.parquet(root).collect()] == [("a", 1.0)]
+    # The new rows may come from the dataset that they replace.
+    earlier = replace_parquet(spark, root, spark.read.parquet(root).selectExpr("'b' AS code", "fat + 1 AS fat"))
+    assert [tuple(r) for r in spark.read.parquet(root).collect()] == [("b", 2.0)]
     assert [tuple(r) for r in read_current(spark, root).collect()] == [("b", 2.0)]
-    assert [tuple(r) for r in spark.read.parquet(first).collect()] == [("a", 1.0)]
-    assert os.path.isdir(first.removeprefix("file:"))
+    assert [tuple(r) for r in spark.read.parquet(earlier).collect()] == [("a", 1.0)]
+
+
+def test_replacing_refuses_a_folder_that_is_no_dataset(spark, tmp_path):
+    from clustermart.sources import replace_parquet
+
+    (tmp_path / "notes.txt").write_text("kept")
+    with pytest.raises(ValueError, match="no finished dataset"):
+        replace_parquet(spark, str(tmp_path), spark.range(1))
+    assert (tmp_path / "notes.txt").read_text() == "kept"
+
+
+def test_stages_run_twice_leave_datasets_any_reader_can_open(spark, sf_small):
+    from clustermart.plans.common import keyed_products
+    from clustermart.plans.stages import prepare, train
+
+    work = run_dir(spark, "stages_twice")
+    for _ in range(2):
+        prepare(spark, None, f"{work}/input", raw=keyed_products(spark, sf_small))
+        train(spark, f"{work}/input", f"{work}/model", f"{work}/metrics", f"{work}/predictions", max_k=2)
+    rows, predictions = (spark.read.parquet(f"{work}/{name}") for name in ("input", "predictions"))
+    assert rows.count() == rows.select("code").distinct().count() == predictions.count() > 0
+    assert "prediction" in predictions.columns
