@@ -55,7 +55,7 @@ def revision_values(records: DataFrame) -> DataFrame:
     """
     sides = [x for i, name in enumerate(WANTED_NAMES) for x in (
         has_entry("nutriments", name).alias(f"has{i}"), first_entry("nutriments", name).alias(f"value{i}")
-    )]
+    )]
     rows = filter_valid_key(records).select("code", "last_modified_t", "rev", *sides)
     merged = rows.groupBy("code", "last_modified_t", "rev").agg(
         *[F.max(c).alias(c) for i in range(len(WANTED_NAMES)) for c in (f"has{i}", f"value{i}")]
@@ -63,7 +63,7 @@ def revision_values(records: DataFrame) -> DataFrame:
     cells = F.array(*[
         F.struct(F.lit(name).alias("nutrient"), F.col(f"has{i}").alias("has"), F.col(f"value{i}").alias("value"))
         for i, name in enumerate(WANTED_NAMES)
-    ])
+    ])
     long = merged.select("code", "last_modified_t", "rev", F.explode(cells).alias("c")).where("c.has")
     return long.select("code", F.col("c.nutrient").alias("nutrient"), "last_modified_t", "rev", F.col("c.value").alias("value"))
 
