@@ -16,6 +16,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Mapping, Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -35,6 +36,13 @@ CENTRE_SCHEMA = T.StructType(
     + [T.StructField(c, T.DoubleType()) for c in FEATURE_COLUMNS]
 )
 Totals = dict[int, list[float]]  # per centre: number of rows, then the sum of each feature
+#: Exports of together at most so many rows are followed in one step, on the driver.
+SMALL = 100_000
+Z_COLUMNS = [f"z_{c}" for c in FEATURE_COLUMNS]
+
+
+def _sum(totals: Totals, gained: Totals) -> Totals:
+    return totals | {i: [a + b for a, b in zip(totals[i], g)] if i in totals else g for i, g in gained.items()}
 
 
 def _time(micros: int) -> Column:
@@ -57,10 +65,11 @@ class RunningCentres:
     ``records`` is read again for the exports that are not settled, so it must keep those.
     """
 
-    def __init__(self, records: DataFrame, root: str, scaler: Standardizer, initial: Mapping[int, Sequence[float]]):
+    def __init__(self, records: DataFrame, root: str, scaler: Standardizer, initial: Mapping[int, Sequence[float]], small: int = SMALL):
         self.spark: SparkSession = records.sparkSession
         self.records, self.root, self.scaler, self.initial = records, root, scaler, initial
         self.run = f"{root}/{uuid.uuid4().hex}"
+        self.small = small
         self.written: list[str] = []
 
     def _load(self) -> tuple[int, int | None, Totals]:
@@ -81,6 +90,25 @@ class RunningCentres:
     def _centres(self, totals: Totals) -> dict[int, list[float]]:
         return {i: [s / totals[i][0] for s in totals[i][1:]] if i in totals else list(c) for i, c in self.initial.items()}
 
+    def _add(self, rows: DataFrame, totals: Totals) -> Totals:
+        """Totals after one export."""
+        centres = {i: self.scaler.scale(c) for i, c in self._centres(totals).items()}
+        near = nearest(Z_COLUMNS, centres)["id"].alias("id")
+        gained = rows.groupBy(near).agg(F.count(F.lit(1)).alias("n"), *[F.sum(c).alias(c) for c in FEATURE_COLUMNS])
+        return _sum(totals, {r.id: [float(r.n), *r[2:]] for r in gained.collect()})
+
+    def _add_small(self, rows: DataFrame, totals: Totals) -> Totals:
+        """Totals after some exports of together at most ``small`` rows."""
+        ids = sorted(self.initial)
+        for _, export in rows.toPandas().groupby("exported_at"):
+            centres = self._centres(totals)
+            z = export[Z_COLUMNS].to_numpy()
+            distances = np.stack([sum((z[:, j] - x) ** 2 for j, x in enumerate(self.scaler.scale(centres[i]))) for i in ids])
+            near, values = distances.argmin(axis=0), export[list(FEATURE_COLUMNS)].to_numpy()
+            members = {i: values[near == place] for place, i in enumerate(ids)}
+            totals = _sum(totals, {i: [float(len(m)), *map(float, m.sum(axis=0))] for i, m in members.items() if len(m)})
+        return totals
+
     def _follow(self, settled: int | None, totals: Totals, before: int | None) -> tuple[int | None, Totals]:
         """Apply the exports after ``settled``, and before ``before`` if given, one after the other."""
         new = self.records if settled is None else self.records.where(F.col("exported_at") > _time(settled))
@@ -88,15 +116,15 @@ class RunningCentres:
         rows = export_rows(new)
         rows = rows.select("*", *self.scaler.z_columns()).persist()
         try:
-            for (export,) in sorted(rows.select(F.unix_micros("exported_at")).distinct().collect()):
-                centres = {i: self.scaler.scale(c) for i, c in self._centres(totals).items()}
-                near = nearest([f"z_{c}" for c in FEATURE_COLUMNS], centres)["id"].alias("id")
-                sums = [F.sum(c).alias(c) for c in FEATURE_COLUMNS]
-                part = rows.where(F.col("exported_at") == _time(export)).groupBy(near).agg(F.count(F.lit(1)).alias("n"), *sums)
-                gained = {r.id: [float(r.n), *(r[c] for c in FEATURE_COLUMNS)] for r in part.collect()}
-                none = [0.0] * (1 + len(FEATURE_COLUMNS))
-                totals = totals | {i: [a + b for a, b in zip(totals.get(i, none), g)] for i, g in gained.items()}
-                settled = export
+            sizes = sorted(rows.groupBy(F.unix_micros("exported_at")).count().collect())
+            while sizes:
+                # Neighbouring small exports are read at once; a large one is summed where its rows are.
+                block = [sizes.pop(0)]
+                while sizes and sum(n for _, n in block) + sizes[0][1] <= self.small:
+                    block.append(sizes.pop(0))
+                settled = block[-1][0]
+                part = rows.where(F.col("exported_at").between(_time(block[0][0]), _time(settled)))
+                totals = self._add_small(part, totals) if sum(n for _, n in block) <= self.small else self._add(part, totals)
         finally:
             rows.unpersist()
         return settled, totals
