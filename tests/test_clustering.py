@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from clustermart.operators.centres import lloyd_many
 from clustermart.operators.features import fit_standardizer, standardize
 from clustermart.operators.kmeans import Candidate, select_best, sweep_k
 from clustermart.operators.silhouette import mean_silhouette
@@ -109,6 +110,18 @@ def test_lloyd_matches_brute_force(spark, sf_small):
         assert [r[f] for f in FEATURE_COLUMNS] == pytest.approx(w.tolist(), rel=1e-9, abs=1e-9)
 
 
+def test_a_round_copies_no_row_for_its_starting_sets(spark, monkeypatch):
+    rows = _one_column(spark, [0, 1, 2, 10, 12]).repartition(3).cache()
+    plans, collect = [], type(rows).collect
+    monkeypatch.setattr(type(rows), "collect", lambda df: plans.append(df._jdf.queryExecution().toString()) or collect(df))
+    # The row 1 is as near to both first centres of set 3, whose last centre has no members.
+    found = lloyd_many(rows, ["x"], {2: {0: [0], 1: [10]}, 3: {1: [2], 0: [0], 2: [99]}})
+    assert found[2].centres == {0: [1.0], 1: [11.0]}
+    assert (found[2].rounds, found[2].converged) == (2, True)
+    assert found[3].centres == {0: [1.0], 1: [11.0], 2: [99.0]}
+    assert plans and not any("Generate" in plan or "explode" in plan for plan in plans)
+
+
 def test_sweep_from_given_centres_matches_brute_force(spark, sf_small):
     x, c = _clean_matrix(sf_small)
     m, s = x.mean(0), x.std(0, ddof=1)
