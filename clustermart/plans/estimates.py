@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from clustermart.functions import in_range, revision_key
 from clustermart.operators.reshape import filter_valid_key, first_entry, has_entry
 from clustermart.plans.common import food_products, spread
+from clustermart.session import run_dir
 from clustermart.spec import FEATURES, SEED, FeatureSpec
 
 # Nutriments that tell something about the five features but are no features themselves, with their ranges.
@@ -37,6 +38,9 @@ FOLDS = 2
 WORD_BUCKETS = 256
 TREES = 10
 DEPTH = 10
+#: Forests of larger tables are grown one after another: one keeps all cores busy, and its binned rows (about 1 KB each)
+#: then stay in memory, where those of several would be read from disk at every level.
+SIDE_BY_SIDE_ROWS = 2_000_000
 #: Stands for a missing input; below every range, so that a tree can tell it from all values.
 ABSENT = -1.0
 
@@ -72,7 +76,6 @@ def _fit(rows: DataFrame, feature: FeatureSpec) -> PipelineModel:
     inputs = [f"in_{f.column}" for f in (*FEATURES, *HELPERS) if f != feature]
     return Pipeline(
         stages=[
-            HashingTF(inputCol="words", outputCol="tags", numFeatures=WORD_BUCKETS, binary=True),
             VectorAssembler(inputCols=[*inputs, "tags"], outputCol="inputs"),
             RandomForestRegressor(
                 featuresCol="inputs", labelCol=feature.column, predictionCol=f"estimate_{feature.column}",
@@ -89,7 +92,12 @@ def estimate_features(facts: DataFrame, features: Sequence[FeatureSpec] = FEATUR
     fold knows the feature, the middle of its range stands in.
     """
     inputs = [F.coalesce(f.column, F.lit(ABSENT)).alias(f"in_{f.column}") for f in (*FEATURES, *HELPERS)]
-    rows = spread(facts.select("*", *inputs, _fold(folds).alias("fold"))).persist(StorageLevel.MEMORY_AND_DISK)
+    # Stored once, for training and for the estimates, which are made when the result is read.
+    path = f"{run_dir(facts.sparkSession, 'estimates')}/facts"
+    facts.write.parquet(path)
+    stored = facts.sparkSession.read.parquet(path).select("*", *inputs, _fold(folds).alias("fold"))
+    hashing = HashingTF(inputCol="words", outputCol="tags", numFeatures=WORD_BUCKETS, binary=True)
+    rows = hashing.transform(spread(stored)).drop("words").persist(StorageLevel.MEMORY_AND_DISK)
 
     def model(task: tuple[int, FeatureSpec]) -> PipelineModel | None:
         fold, feature = task
@@ -99,18 +107,19 @@ def estimate_features(facts: DataFrame, features: Sequence[FeatureSpec] = FEATUR
 
     tasks = [(fold, feature) for fold in range(folds) for feature in features]
     try:
-        known = rows.groupBy("fold").agg(*[F.count(f.column).alias(f.column) for f in features]).collect()
-        with ThreadPoolExecutor(len(features)) as pool:
+        counts = [F.count(f.column).alias(f.column) for f in features]
+        known = rows.groupBy("fold").agg(F.count(F.lit(1)).alias("n"), *counts).collect()
+        with ThreadPoolExecutor(len(features) if sum(r.n for r in known) < SIDE_BY_SIDE_ROWS else 1) as pool:
             models = dict(zip(tasks, pool.map(model, tasks)))
     finally:
         rows.unpersist()
 
     def estimated(fold: int) -> DataFrame:
-        part = rows.where(F.col("fold") == fold)
+        part = hashing.transform(stored.where(F.col("fold") == fold))
         for feature in features:
             name, fitted = f"estimate_{feature.column}", models[fold, feature]
             middle = F.lit((feature.low + feature.high) / 2)
-            part = part.withColumn(name, middle) if fitted is None else fitted.transform(part).drop("tags", "inputs")
+            part = part.withColumn(name, middle) if fitted is None else fitted.transform(part).drop("inputs")
         cells = [
             F.struct(
                 F.lit(f.source_name).alias("feature"),

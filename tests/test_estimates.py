@@ -33,3 +33,10 @@ def test_without_known_values_the_middle_of_the_range_stands_in(spark, sf_small)
     none = facts.limit(5).withColumn("fat", F.lit(None).cast("double"))
     assert [r.estimate for r in estimate_features(none, [FAT]).collect()] == [50.0] * 5
     assert estimate_features(facts.limit(0), [FAT]).count() == 0
+
+
+def test_the_estimates_read_stored_facts(spark, sf_small):
+    """The records are reshaped once, not once more for each fold when the estimates are read."""
+    facts = product_facts(food_products(spark, sf_small)).limit(50)
+    plan = estimate_features(facts, [FAT])._jdf.queryExecution().executedPlan().toString()
+    assert "Aggregate" not in plan and "Exchange" not in plan
